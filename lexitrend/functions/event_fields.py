@@ -52,7 +52,7 @@ def field(fields: Column, index: int) -> Column:
 def event_date(fields: Column) -> Column:
     """Field 1 as a DATE when it is eight digits of a real date, else NULL."""
     raw = field(fields, DATE_FIELD)
-    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, F.lit("yyyyMMdd")))
+    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
 
 
 def utc_midnight(date: Column) -> Column:
