@@ -266,3 +266,14 @@ TOP_WORDS_WITHIN_DISTANCE3_SQL = _ranked_sql(_skipgram_sql(3, "follower"), "foll
 DOCUMENT_TOP_NEXT_WORDS_SQL = _ranked_sql(_skipgram_sql(1, "follower", source="documents"), "follower", 10)
 DOCUMENT_TOP_COOCCURRING_WORDS_SQL = _ranked_sql(_cooccurrence_sql(source="documents"), "neighbor", 3)
 DOCUMENT_TOP_WORDS_WITHIN_DISTANCE_SQL = _ranked_sql(_skipgram_sql(2, "follower", source="documents"), "follower", 10)
+
+
+def _lists_sql(pairs_sql: str, other: str) -> str:
+    return f"""
+    SELECT word, list(struct_pack(neighbor := {other}, n := n) ORDER BY n DESC, {other}) AS neighbors
+    FROM ({pairs_sql}) AS c GROUP BY word
+    """
+
+
+WORD_COOCCURRENCE_LISTS_SQL = _lists_sql(_cooccurrence_sql(), "neighbor")
+WRITE_NEIGHBOR_LISTS_JSON_SQL = _lists_sql(TOP_NEXT_WORDS_SQL, "neighbor")
