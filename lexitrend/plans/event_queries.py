@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitrend import session
 from lexitrend.functions import event_fields as ef
 from lexitrend.operators import extract, parse, weekly
+from lexitrend.sources import corpus
 from lexitrend.sources import events as event_sources
 from lexitrend.sources import sinks
 from lexitrend.sources.tables import read_table
@@ -43,8 +44,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_sources.read_event_files(spark, f"{tables_dir.rstrip('/')}/event_lines.parquet")
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.valid_events(_lines(spark, tables_dir))
+def _events(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """Typed rows of the valid lines.
+
+    ``spread`` hash-spreads the parsed rows over the cores when the scan
+    yields fewer tasks; the watchlist walk is the one per-row step heavy
+    enough to pay for that shuffle. Parsing first keeps the validity filter
+    on parsed columns, so lines are not parsed twice.
+    """
+    events = parse.valid_events(_lines(spark, tables_dir))
+    return corpus.spread(events, "file_name", "line_no") if spread else events
 
 
 def _patterns(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -90,7 +99,7 @@ def violent_place_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist substring hits in actor names, at most two per event, weighted by mentions."""
-    return extract.watchlist_mentions(_events(spark, tables_dir), _patterns(spark, tables_dir))
+    return extract.watchlist_mentions(_events(spark, tables_dir, spread=True), _patterns(spark, tables_dir))
 
 
 def state_actor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +170,7 @@ def weekly_peak_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _leader_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = extract.watchlist_mentions(_events(spark, tables_dir), _patterns(spark, tables_dir))
+    hits = extract.watchlist_mentions(_events(spark, tables_dir, spread=True), _patterns(spark, tables_dir))
     return weekly.window_totals(hits)
 
 
