@@ -23,19 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitrend import session
 from lexitrend.functions import event_fields as ef
-from lexitrend.operators import extract, parse, weekly
+from lexitrend.operators import extract, parse, reports, weekly
 from lexitrend.sources import corpus
 from lexitrend.sources import events as event_sources
 from lexitrend.sources import sinks
 from lexitrend.sources.tables import read_table
 
-# Ranking sizes and thresholds of the weekly reports.
-TOP5 = 5
-TOP10 = 10
-LEADER_MIN_SHARE = 0.05
-HOTSPOT_MIN_SHARE = 0.1
-HOTSPOT_MIN_TOTAL = 100
-HOTSPOT_MIN_WEEK_TOTAL = 100
+TOP5 = reports.TOP5
+TOP10 = reports.TOP10
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,8 +197,7 @@ def top_keys_report(
     k: int = TOP5,
 ) -> DataFrame:
     """Weekly top-k of any extractor's keys, stored and written as a report."""
-    totals = weekly.window_totals(extractor(_events(spark, tables_dir)))
-    return _report(spark, name, weekly.window_top_k(totals, k))
+    return _report(spark, name, reports.weekly_top_keys(_events(spark, tables_dir), extractor, k))
 
 
 def weekly_state_actor_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,21 +238,8 @@ def weekly_violent_actor_top5(spark: SparkSession, tables_dir: str) -> DataFrame
     return top_keys_report(spark, tables_dir, "weekly_violent_actor_top5", extract.violent_actors)
 
 
-def trending_leaders(totals: DataFrame, k: int = TOP5, min_share: float = LEADER_MIN_SHARE) -> DataFrame:
-    """Top-k watchlist names per week, each above ``min_share`` of the top-k total."""
-    return weekly.dominant_keys(weekly.window_top_k(totals, k), min_share)
-
-
-def violence_hotspots(
-    totals: DataFrame,
-    k: int = TOP10,
-    min_share: float = HOTSPOT_MIN_SHARE,
-    min_total: int = HOTSPOT_MIN_TOTAL,
-    min_week_total: int = HOTSPOT_MIN_WEEK_TOTAL,
-) -> DataFrame:
-    """Top-k intense places per week above a share, a floor, and a weekly floor."""
-    top = weekly.window_top_k(weekly.intense_keys(totals), k)
-    return weekly.dominant_keys(top, min_share, min_total, min_week_total)
+trending_leaders = reports.trending_leaders
+violence_hotspots = reports.violence_hotspots
 
 
 def weekly_trending_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,23 @@ def test_document_lines(spark):
     )
     got = sorted(tuple(r) for r in corpus.document_lines(docs).collect())
     assert got == [(1, 1, "one"), (1, 2, "two"), (1, 3, ""), (1, 4, "four"), (3, 1, "solo"), (4, 1, "a\rb")]
+
+
+def test_read_corpus_and_list_writers_round_trip(spark, scratch):
+    from pathlib import Path
+
+    from lexitrend.sources import sinks
+
+    Path(scratch, "book.txt").write_text("a b a c\nb c\n\nsolo\na a a\n", encoding="utf-8")
+    lines = corpus.read_corpus(spark, f"{scratch}/book.txt")
+    assert sorted(r.line for r in lines.collect()) == sorted(FIVE_LINES)
+    toks = lines.select(tok.tokens(F.col("line")).alias("tokens"))
+    lists = neighbors.neighbor_lists(pairs.cooccurrence_counts(toks))
+    for fmt in ("json", "parquet"):
+        sinks.write_neighbor_lists(lists, f"{scratch}/{fmt}", fmt)
+        back = getattr(spark.read.schema(lists.schema), fmt)(f"{scratch}/{fmt}")
+        assert [tuple(r) for r in back.collect()] == sorted(tuple(r) for r in lists.collect())
+    sinks.write_neighbor_lists(lists, f"{scratch}/text", "text")
+    text = [r.value for r in spark.read.text(f"{scratch}/text").collect()]
+    assert text[0] == 'a\t[{"neighbor":"a","n":3},{"neighbor":"b","n":1},{"neighbor":"c","n":1}]'
+    assert [t.split("\t")[0] for t in text] == ["a", "b", "c"]
