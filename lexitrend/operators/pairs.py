@@ -65,7 +65,7 @@ def bigram_counts(rows: DataFrame, other_name: str = "next_word", tokens_col: st
     return skipgram_counts(rows, 1, other_name, tokens_col)
 
 
-def term_frequencies(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def term_frequencies(rows: DataFrame, tokens_col: str = "tokens", keep: tuple[str, ...] = ()) -> DataFrame:
     """Each line's distinct words with their counts: ``tf array<struct<word, tf>>``.
 
     The tokens are sorted in the row; a run of equal words starts wherever a
@@ -74,11 +74,13 @@ def term_frequencies(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 
     The sorted tokens and the run starts are separate projections so that the
     lambdas read them as columns instead of recomputing them per element.
+    Columns named in ``keep`` are passed through.
     """
     s = F.col("_sorted")
     n = F.size(s)
-    sorted_rows = rows.select(F.sort_array(F.col(tokens_col)).alias("_sorted"))
+    sorted_rows = rows.select(*keep, F.sort_array(F.col(tokens_col)).alias("_sorted"))
     starts = sorted_rows.select(
+        *keep,
         "_sorted",
         F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1))).alias(
             "_starts"
@@ -91,22 +93,25 @@ def term_frequencies(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
             (F.coalesce(F.get(F.col("_starts"), j + 1), n) - st).cast("bigint").alias("tf"),
         ),
     )
-    return starts.select(F.when(n > 0, runs).alias("tf"))
+    return starts.select(*keep, F.when(n > 0, runs).alias("tf"))
 
 
-def cooccurrence_contributions(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def cooccurrence_contributions(
+    rows: DataFrame, tokens_col: str = "tokens", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Per line, one ``(word, neighbor, c)`` row for each pair of its distinct words.
 
     ``c = tf(neighbor) - [word = neighbor]``; rows with ``c = 0`` are dropped.
     The outer explodes keep Spark from inferring a non-empty filter on the
     term-frequency array and pushing it, with the lambdas, below the
     projections; empty lines give a NULL row that the final filter drops.
+    Columns named in ``keep`` are passed through.
     """
-    tf = term_frequencies(rows, tokens_col)
-    anchors = tf.select(F.explode_outer("tf").alias("a"), "tf")
-    pairs = anchors.select(F.col("a.word").alias("word"), F.explode_outer("tf").alias("b"))
+    tf = term_frequencies(rows, tokens_col, keep)
+    anchors = tf.select(*keep, F.explode_outer("tf").alias("a"), "tf")
+    pairs = anchors.select(*keep, F.col("a.word").alias("word"), F.explode_outer("tf").alias("b"))
     c = F.col("b.tf") - F.when(F.col("word") == F.col("b.word"), 1).otherwise(0)
-    return pairs.select("word", F.col("b.word").alias("neighbor"), c.alias("c")).where(F.col("c") > 0)
+    return pairs.select(*keep, "word", F.col("b.word").alias("neighbor"), c.alias("c")).where(F.col("c") > 0)
 
 
 def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:

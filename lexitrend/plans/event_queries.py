@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitrend import session
 from lexitrend.functions import event_fields as ef
-from lexitrend.operators import extract, parse, reports, weekly
+from lexitrend.operators import approx, extract, parse, reports, weekly
 from lexitrend.sources import corpus
 from lexitrend.sources import events as event_sources
 from lexitrend.sources import sinks
@@ -387,3 +387,8 @@ WEEKLY_TOP5_WATCHLIST_EXACT_SQL = _top_sql(_totals_sql(WATCHLIST_EXACT_ACTORS_SQ
 WEEKLY_VIOLENT_EVENT_COUNTS_SQL = _top_sql(_totals_sql(VIOLENT_EVENT_ROWS_SQL), 5)
 WEEKLY_PROTEST_EVENT_COUNTS_SQL = _top_sql(_totals_sql(PROTEST_EVENT_ROWS_SQL), 5)
 WEEKLY_VIOLENT_ACTOR_TOP5_SQL = _top_sql(_totals_sql(VIOLENT_ACTOR_ROWS_SQL), 5)
+
+
+def approx_weekly_top10_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's ten top violent places, totals over by at most 0.5% of the true tenth."""
+    return approx.approx_weekly_top_places(_events(spark, tables_dir), TOP10)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexitrend import session
 from lexitrend.functions import tokens as tok
-from lexitrend.operators import neighbors, pairs
+from lexitrend.operators import approx, neighbors, pairs
 from lexitrend.sources import corpus, sinks
 from lexitrend.sources.tables import read_table
 
@@ -277,3 +277,10 @@ def _lists_sql(pairs_sql: str, other: str) -> str:
 
 WORD_COOCCURRENCE_LISTS_SQL = _lists_sql(_cooccurrence_sql(), "neighbor")
 WRITE_NEIGHBOR_LISTS_JSON_SQL = _lists_sql(TOP_NEXT_WORDS_SQL, "neighbor")
+
+
+def approx_top_cooccurring_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word's three top same-line neighbours, counts over by at most 0.001 of the word's pair mass."""
+    lines = read_table(spark, tables_dir, "text_lines")
+    toks = lines.select("book_id", "line_no", tok.tokens(F.col("line")).alias("tokens"))
+    return approx.approx_top_cooccurring(toks, ["book_id", "line_no"], TOP_COOCCURRING_K)
