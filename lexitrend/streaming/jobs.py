@@ -46,6 +46,19 @@ def event_line_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.parquet(landing.rstrip("/") + "/*")
 
 
+def stream_events(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed rows of the valid lines of files landing under ``landing``, as a stream."""
+    return parse.valid_events(event_line_stream(spark, landing, max_files_per_trigger))
+
+
+def stream_window_totals(keyed: DataFrame) -> DataFrame:
+    """Running (week, key) totals of a keyed stream; no watermark, so no row is ever late.
+
+    Run it in ``complete`` output mode: the state keeps one row per (week, key).
+    """
+    return weekly.window_totals(keyed)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -84,8 +97,7 @@ def start_parsed_events(
 
 
 def _running_totals(stream: DataFrame, extractor: Extractor) -> DataFrame:
-    """Running (week, key) totals of the extractor's rows; no watermark, so nothing is late."""
-    return weekly.window_totals(extractor(parse.valid_events(stream)))
+    return stream_window_totals(extractor(parse.valid_events(stream)))
 
 
 def start_weekly_totals(
@@ -190,7 +202,7 @@ def start_chained_top_k(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append each closed week's top k keys to ``output`` once, through the file sink."""
-    keyed = extractor(parse.valid_events(event_line_stream(spark, landing, max_files_per_trigger)))
+    keyed = extractor(stream_events(spark, landing, max_files_per_trigger))
     writer = (
         chained_top_k(keyed, k, watermark)
         .writeStream.format("parquet")
