@@ -160,22 +160,37 @@ def start_weekly_report(
     return _trigger(writer, available_now, interval).start()
 
 
-def chained_top_k(keyed: DataFrame, k: int, watermark: str, duration: str = weeks.WEEK) -> DataFrame:
-    """Two chained event-time windows: per (week, key) totals, then each week's top k.
+CHAINED_SALTS = 16
+
+
+def _top_entries(entries, k: int):
+    """The k entries with the largest total, ties by key: sorted ``(-total, key)`` structs."""
+    return F.slice(F.array_sort(entries), 1, k)
+
+
+def chained_top_k(
+    keyed: DataFrame, k: int, watermark: str, duration: str = weeks.WEEK, salts: int = CHAINED_SALTS
+) -> DataFrame:
+    """Chained event-time windows: per (week, key) totals, then each week's top k.
 
     The first aggregate emits a week's totals once the watermark passes its
-    end; the second re-windows them by their own window (so each lands in the
-    same week) and keeps the k largest, ties broken by key.
+    end. Each later stage re-windows its input by the window it carries, so
+    every row stays in its week. The second stage keeps the top k per week
+    and salt bucket (a hash of the key), so no task gathers all keys of a hot
+    week; the third merges the at most ``salts * k`` survivors of each week.
     """
     totals = (
         keyed.withWatermark("event_time", watermark)
         .groupBy(weeks.week(F.col("event_time"), duration).alias("w"), "key")
         .agg(F.sum("weight").cast("bigint").alias("total"))
     )
-    entries = F.slice(
-        F.array_sort(F.collect_list(F.struct((-F.col("total")).alias("neg_total"), F.col("key")))), 1, k
+    entry = F.struct((-F.col("total")).alias("neg_total"), F.col("key"))
+    partial = totals.groupBy(
+        F.window(F.col("w"), duration).alias("w2"), F.pmod(F.xxhash64("key"), F.lit(salts)).alias("salt")
+    ).agg(_top_entries(F.collect_list(entry), k).alias("top"))
+    ranked = partial.groupBy(F.window(F.col("w2"), duration).alias("week")).agg(
+        _top_entries(F.flatten(F.collect_list("top")), k).alias("top")
     )
-    ranked = totals.groupBy(F.window(F.col("w"), duration).alias("week")).agg(entries.alias("top"))
     return ranked.select(
         F.col("week.start").alias("window_start"),
         F.col("week.end").alias("window_end"),
