@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lexitrend.plans import event_queries, text_queries
@@ -39,3 +41,12 @@ def test_document_scan_skips_unused_columns(spark, tiny):
 def test_event_scan_reads_only_the_value(spark, tiny):
     plan = _plan(event_queries.weekly_top10_places(spark, tiny))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["approx_top_cooccurring_words", "approx_weekly_top10_places"])
+def test_bounded_error_top_k_sorts_and_shuffles_twice(spark, tiny, name):
+    """One sort and one shuffle for the group partials, one of each for the survivors."""
+    mod = text_queries if hasattr(text_queries, name) else event_queries
+    plan = _plan(getattr(mod, name)(spark, tiny))
+    assert len(re.findall(r"^\W*Sort \[", plan, re.M)) == 2
+    assert plan.count("Exchange ") == 2
