@@ -23,7 +23,8 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    ends = F.inline(F.array(F.struct("node", F.col("low").alias("near")), F.struct(F.col("low"), F.col("node"))))
+    end = lambda node, near: F.struct(F.col(node).alias("node"), F.col(near).alias("near"))
+    ends = F.inline(F.array(end("node", "low"), end("low", "node")))
     least = edges.select(ends).groupBy("node").agg(F.min("near").alias("least"))
     least = least.select(F.col("node").alias("low"), F.least("node", "least").alias("least"))
     return edges.join(least, "low").select("node", F.col("least").alias("low"))
