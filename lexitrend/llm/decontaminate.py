@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ ITEMS_AT_ONCE = 5_000
 RANK = 48
 OVERSAMPLING = 16
 #: Cosine between a passage and an item from which on their words are compared.
-MIN_COSINE = 0.45
+MIN_COSINE = 0.5
+#: Share of an item's length in the latent space that the passage has along it, at least.
+MIN_LENGTH = 0.6
 #: Share of an item's words, and of its answer's, that the passage has in the same order.
 MIN_SHARED = 0.8
 #: Without an ``answer`` column, the last words of an item are its answer.
@@ -68,11 +71,11 @@ class Item:
 
 @dataclass(frozen=True)
 class Index:
-    """``terms``: word -> row of ``latent``; ``groups``: passage length -> items and their unit vectors."""
+    """``terms``: word -> row of ``latent``; ``groups``: passage length -> items, their unit vectors and lengths."""
 
     terms: dict[str, int]
     latent: np.ndarray
-    groups: dict[int, tuple[list[Item], np.ndarray]]
+    groups: dict[int, tuple[list[Item], np.ndarray, np.ndarray]]
 
 
 def _summed(items: DataFrame, partial: Callable[[list[tuple[np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray:
@@ -144,18 +147,18 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
     latent = latent_space(table, len(terms)) * weight[:, None]
     groups: dict[int, tuple[list[Item], list[np.ndarray]]] = {}
     for x in items:
-        length = max(2 * STEP, 1 << (len(x.words) - 1).bit_length())
+        length = 2 * STEP * -(-len(x.words) // (2 * STEP))
         vector = latent[[terms[w] for w in x.words]].sum(0)
         own = groups.setdefault(length, ([], []))
         own[0].append(x)
-        own[1].append(vector / max(np.linalg.norm(vector), 1e-9))
+        own[1].append(vector)
     used = np.flatnonzero(weight)
     row = {int(t): i for i, t in enumerate(used)}
-    return Index(
-        {w: row[t] for w, t in terms.items() if t in row},
-        latent[used].astype(np.float32),
-        {k: (x, np.array(v, np.float32)) for k, (x, v) in groups.items()},
-    )
+    packed = {}
+    for length, (own, vectors) in groups.items():
+        size = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        packed[length] = own, (np.array(vectors) / size[:, None]).astype(np.float32), size
+    return Index({w: row[t] for w, t in terms.items() if t in row}, latent[used].astype(np.float32), packed)
 
 
 def leaks_in(text: str | None, index: Index) -> dict[int, tuple[float, float, int]]:
@@ -165,21 +168,23 @@ def leaks_in(text: str | None, index: Index) -> dict[int, tuple[float, float, in
     longest = max(index.groups)
     for start in range(0, len(words), BLOCK):
         part = words[start : start + BLOCK + 2 * longest]
-        ids = np.fromiter(map(index.terms.get, part, (-1 for _ in part)), np.int64, len(part))
+        ids = np.fromiter(map(index.terms.get, part, repeat(-1)), np.int64, len(part))
         known = np.flatnonzero(ids >= 0)
         if not len(known):
             continue
         steps = -(-len(part) // STEP)
-        sums = np.zeros((steps + 1, index.latent.shape[1]), np.float32)
+        sums = np.zeros((steps + 1, index.latent.shape[1]))
         cells, first = np.unique(known // STEP, return_index=True)
         sums[cells + 1] = np.add.reduceat(index.latent[ids[known]], first)
-        sums = sums.cumsum(0, dtype=np.float64)
-        for length, (items, vectors) in index.groups.items():
+        sums = sums.cumsum(0)
+        for length, (items, vectors, sizes) in index.groups.items():
             wide = min(length // STEP, steps)
             passages = (sums[wide:] - sums[:-wide]).astype(np.float32)
-            norm = np.linalg.norm(passages, axis=1)
-            cosine = (passages / np.maximum(norm, 1e-6)[:, None]) @ vectors.T
-            for at, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
+            along = passages @ vectors.T
+            cosine = along / np.maximum(np.linalg.norm(passages, axis=1), 1e-6)[:, None]
+            # a passage of a few common words may point the same way, but not as far
+            near_enough = (cosine >= MIN_COSINE) & (along >= MIN_LENGTH * sizes)
+            for at, i in zip(*np.nonzero(near_enough)):
                 item, near = items[i], part[max(0, at * STEP - length // 2) : at * STEP + length + length // 2]
                 share = shared_words(item.words, near) / len(item.words)
                 if share >= MIN_SHARED and shared_words(item.answer, near) >= MIN_SHARED * len(item.answer):
