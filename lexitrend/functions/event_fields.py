@@ -50,9 +50,9 @@ def field(fields: Column, index: int) -> Column:
 
 
 def event_date(fields: Column) -> Column:
-    """Field 1 as a DATE when it is eight digits of a real date, else NULL."""
+    """Field 1 as a DATE when it is eight digits of a real date, else NULL; there is no year 0."""
     raw = field(fields, DATE_FIELD)
-    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
+    return F.when(raw.rlike(r"^[0-9]{8}\z") & ~raw.startswith("0000"), F.try_to_date(raw, "yyyyMMdd"))
 
 
 def utc_midnight(date: Column) -> Column:
@@ -63,7 +63,7 @@ def utc_midnight(date: Column) -> Column:
 def mentions(fields: Column) -> Column:
     """Field 31 as a 32-bit integer when it is an optional sign and digits."""
     raw = field(fields, MENTIONS_FIELD)
-    return F.when(raw.rlike("^[+-]?[0-9]+$"), raw.try_cast("int"))
+    return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("int"))
 
 
 def reject_reason(value: Column, fields: Column, date: Column) -> Column:

@@ -5,9 +5,9 @@ serves a batch table and a stream. Rows keep ``file_name`` and ``line_no`` of
 their event, plus ``slot`` or ``hit`` where one event gives several rows.
 
 The watchlist extractors take the watchlist as a DataFrame ``(position,
-pattern)``. It is a small parameter table; it is read once on the driver,
-checked against ``max_entries`` and compiled into the expression, so matching
-runs inside the scan's stage with no join or shuffle.
+pattern)``. It is a parameter table that doesn't grow with the events; it is
+read once on the driver and compiled into the expression, so matching runs
+inside the scan's stage with no join or shuffle.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ VIOLENT_ACTOR_CODES = ("reb", "sep", "ins")
 EXCLUDED_NAME_PART = "for"
 # At most this many watchlist hits per event.
 MAX_HITS = 2
-# Largest watchlist compiled into an expression.
-MAX_WATCHLIST_ENTRIES = 10_000
 
 KEY_COLUMNS = ["file_name", "line_no"]
 
@@ -104,15 +102,8 @@ def protest_events(events: DataFrame, root_code: str = PROTEST_ROOT_CODE) -> Dat
     return _constant_key(events, F.col("root_code") == root_code, "PROTEST")
 
 
-def watchlist_patterns(watchlist: DataFrame, max_entries: int = MAX_WATCHLIST_ENTRIES) -> list[str]:
-    """The watchlist's patterns in position order, repeats kept.
-
-    The list is a parameter table, so its size is checked before it is
-    compiled into an expression.
-    """
-    n = watchlist.count()
-    if n > max_entries:
-        raise ValueError(f"watchlist has {n} entries; at most {max_entries} can be compiled into a match")
+def watchlist_patterns(watchlist: DataFrame) -> list[str]:
+    """The watchlist's patterns in position order, repeats kept."""
     rows = watchlist.where(F.col("pattern").isNotNull()).orderBy("position").select("pattern").collect()
     return [r.pattern for r in rows]
 

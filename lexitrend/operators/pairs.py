@@ -14,8 +14,8 @@ Pair rows are generated inside the scan's stage by array expressions, then
 summed by a grouped aggregate with a map-side partial sum, so a common pair
 moves once per map task. For co-occurrence each line is first collapsed to its
 distinct words with their term frequencies (a sort of the line's tokens and a
-scan for run starts, all in the row), so a line of u distinct words yields u*u
-rows rather than one per pair of positions.
+scan for run starts, all in the row), so a line of u distinct words yields about
+u*u/2 rows rather than one per pair of positions.
 """
 
 from __future__ import annotations
@@ -115,9 +115,20 @@ def cooccurrence_contributions(
 
 
 def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Same-line co-occurrence counts ``(word, neighbor, n)`` with ``n > 0``."""
-    return (
-        cooccurrence_contributions(rows, tokens_col)
-        .groupBy("word", "neighbor")
-        .agg(F.sum("c").cast("bigint").alias("n"))
+    """Same-line co-occurrence counts ``(word, neighbor, n)`` with ``n > 0``.
+
+    A line's words are sorted, so each is paired with itself and the ones after
+    it. Both directions of a pair are summed in one row and told apart after
+    the shuffle.
+    """
+    tf = term_frequencies(rows, tokens_col)
+    anchors = tf.select("tf", F.posexplode_outer("tf").alias("at", "a"))
+    later = F.slice("tf", F.col("at") + 1, F.size("tf"))
+    both = anchors.select("a", F.explode_outer(later).alias("b")).where(F.col("b").isNotNull())
+    same = (F.col("a.word") == F.col("b.word")).cast("int")
+    sums = both.groupBy(F.col("a.word").alias("a"), F.col("b.word").alias("b")).agg(
+        F.sum(F.col("b.tf") - same).alias("ab"), F.sum(F.col("a.tf") - same).alias("ba")
     )
+    way = lambda word, neighbor, n: F.struct(F.col(word).alias("word"), F.col(neighbor).alias("neighbor"), n.alias("n"))
+    back = F.when(F.col("a") != F.col("b"), F.col("ba")).otherwise(0).cast("bigint")
+    return sums.select(F.inline(F.array(way("a", "b", F.col("ab").cast("bigint")), way("b", "a", back)))).where("n > 0")

@@ -1,7 +1,9 @@
 """Raw event lines -> typed event rows, with a reject reason for bad lines.
 
 The line is lower-cased and split once; every typed column is a positional
-field of that split. Repeated lines are kept: each raw row gives one output
+field of that split. The split passes through a one-element explode, which
+keeps Spark from moving filters on parsed columns below it and splitting again
+for each. Repeated lines are kept: each raw row gives one output
 row. Rejected rows keep their key and reason but have NULL typed columns, so
 one pass serves the typed table, the quarantine and the per-file summary.
 """
@@ -42,7 +44,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "value",
-        ef.split_fields(F.col("value")).alias("_f"),
+        F.explode_outer(F.array(ef.split_fields(F.col("value")))).alias("_f"),
     ).withColumn("_d", ef.event_date(F.col("_f")))
     reason = ef.reject_reason(F.col("value"), F.col("_f"), F.col("_d"))
     split = split.withColumn("reject_reason", reason)

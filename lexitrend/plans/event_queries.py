@@ -71,7 +71,7 @@ def parse_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cannot be parsed, written to a quarantine folder and returned from it."""
     rejects = parse.rejected_lines(_lines(spark, tables_dir))
-    return sinks.write_table(rejects, session.job_dir(spark, "event_line_rejects") + "/quarantine")
+    return sinks.write_table(rejects, session.run_dir(spark, "event_line_rejects") + "/quarantine")
 
 
 def event_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def event_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines landed as a typed event table; a rerun replaces it."""
-    return sinks.write_table(_events(spark, tables_dir), session.job_dir(spark, "write_typed_events") + "/events")
+    return sinks.write_table(_events(spark, tables_dir), session.run_dir(spark, "write_typed_events") + "/events")
 
 
 # ---------------------------------------------------------------- keyed rows
@@ -184,8 +184,9 @@ def weekly_top5_leaders_unfiltered(spark: SparkSession, tables_dir: str) -> Data
 
 def _report(spark: SparkSession, name: str, ranked: DataFrame) -> DataFrame:
     """Store the ranked rows, write the one-file text report from them, return them."""
-    stored = sinks.write_table(ranked, session.job_dir(spark, name) + "/rows")
-    sinks.write_window_report(stored, session.job_dir(spark, name) + "/report")
+    folder = session.run_dir(spark, name)
+    stored = sinks.write_table(ranked, folder + "/rows")
+    sinks.write_window_report(stored, folder + "/report")
     return stored
 
 

@@ -41,8 +41,9 @@ def _tokens(lines: DataFrame, mode: str = "punct") -> DataFrame:
 
 def _write_ranked(spark: SparkSession, name: str, ranked: DataFrame) -> DataFrame:
     """Store ranked rows, write them as one text record per word, return the stored rows."""
-    stored = sinks.write_table(ranked, session.job_dir(spark, name) + "/rows")
-    sinks.write_ranked_lists(stored, session.job_dir(spark, name) + "/text")
+    folder = session.run_dir(spark, name)
+    stored = sinks.write_table(ranked, folder + "/rows")
+    sinks.write_ranked_lists(stored, folder + "/text")
     return stored
 
 
@@ -146,7 +147,7 @@ def word_cooccurrence_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word with its full ordered list of same-line neighbours, written per word."""
     counts = pairs.cooccurrence_counts(_tokens(_text_lines(spark, tables_dir)))
     lists = neighbors.neighbor_lists(counts, "neighbor")
-    path = session.job_dir(spark, "word_cooccurrence_lists")
+    path = session.run_dir(spark, "word_cooccurrence_lists")
     stored = sinks.write_table(lists, path + "/rows")
     sinks.write_neighbor_lists(stored, path + "/text", "text")
     return stored
@@ -156,7 +157,7 @@ def write_neighbor_lists_json(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each word's ten most frequent next words, written as JSON per word and read back."""
     ranked = _top_following(_text_lines(spark, tables_dir), TOP_NEXT_K, 1)
     lists = neighbors.neighbor_lists(ranked, "neighbor")
-    path = session.job_dir(spark, "write_neighbor_lists_json")
+    path = session.run_dir(spark, "write_neighbor_lists_json")
     sinks.write_neighbor_lists(lists, path, "json")
     return spark.read.schema(lists.schema).json(path)
 

@@ -40,10 +40,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for one job's output; reruns replace what is there."""
+    """A stable folder for a table that one job keeps up to date from run to run."""
     return f"{shared_root(spark)}/lexitrend/{name}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job (stream state, landing files, versions)."""
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
     return f"{shared_root(spark)}/lexitrend-runs/{name}-{uuid.uuid4().hex[:12]}"

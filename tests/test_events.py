@@ -71,15 +71,16 @@ def test_violent_places_weights(spark):
     ]
 
 
-WATCHLIST = ["salman", "salman", "merkel", "netanyahu", "may", "putin", "tan", "trump", "ader", "obama"]
+# Names and list are made up for the test: an entry twice, and one that is part of other names.
+WATCHLIST = ["orvane", "orvane", "quillis", "tessandu", "lum", "brekko", "dor", "vashti", "ebbin", "maroun"]
 ACTOR_PAIRS = [
-    ("barack obama", "putin", ["putin", "barack obama"], ["putin"]),
-    ("king salman", "trump", ["king salman", "king salman"], ["trump"]),
-    ("netanyahu", "", ["netanyahu", "netanyahu"], ["netanyahu"]),
-    ("pakistan", "police", ["pakistan"], []),
-    ("task force trump", "merkel", ["merkel"], ["merkel"]),
-    ("task force trump", "trump", ["trump"], ["trump"]),
-    ("obama", "michelle obama", ["obama"], ["obama"]),
+    ("odo maroun", "brekko", ["brekko", "odo maroun"], ["brekko"]),
+    ("count orvane", "vashti", ["count orvane", "count orvane"], ["vashti"]),
+    ("lumtessandu", "", ["lumtessandu", "lumtessandu"], []),
+    ("melidoria", "police", ["melidoria"], []),
+    ("task force vashti", "quillis", ["quillis"], ["quillis"]),
+    ("task force vashti", "vashti", ["vashti"], ["vashti"]),
+    ("maroun", "ida maroun", ["maroun"], ["maroun"]),
     ("army", "school", [], []),
 ]
 
@@ -96,9 +97,9 @@ def test_watchlist_walk_and_exact(spark):
 
 
 def test_watchlist_skips_null_mentions_and_empty_patterns(spark):
-    events = parse.valid_events(lines_df(spark, [raw_line(f6="obama", f31="x"), raw_line(f6="obama")]))
-    hits = extract.watchlist_mentions(events, ["", "obama"]).collect()
-    assert [(r.line_no, r.hit, r.key) for r in hits] == [(2, 1, "obama")]
+    events = parse.valid_events(lines_df(spark, [raw_line(f6="maroun", f31="x"), raw_line(f6="maroun")]))
+    hits = extract.watchlist_mentions(events, ["", "maroun"]).collect()
+    assert [(r.line_no, r.hit, r.key) for r in hits] == [(2, 1, "maroun")]
 
 
 def test_actor_classes(spark):
@@ -180,3 +181,18 @@ def test_report_line_format(spark):
     ranked = weekly.window_top_k(weekly.window_totals(keyed_df(spark, [("2024-01-05", "b", 2), ("2024-01-05", "a", 5)])), 5)
     line = weekly.report_line(weekly.window_report(ranked)).first().value
     assert line == "(2024_1_4/2024_1_11,[(a,5), (b,2)])"
+
+
+def test_fields_end_at_the_end_of_the_text_and_no_year_is_zero(spark):
+    rows = parse.parsed_lines(lines_df(spark, [raw_line(f31="7\n"), raw_line(f31="7\r"), raw_line(f1="00000101"), raw_line()])).collect()
+    assert [(r.mentions, r.reject_reason) for r in sorted(rows, key=lambda r: r.line_no)] == [
+        (None, None), (None, None), (None, "bad_date"), (7, None),
+    ]
+
+
+def test_a_written_result_outlives_the_next_run(spark, tiny, data_dir):
+    first = event_queries.weekly_top5_countries(spark, tiny)
+    before = sorted(first.collect())
+    event_queries.weekly_top5_countries(spark, str(data_dir / "odd"))
+    event_queries.weekly_top5_countries(spark, tiny)
+    assert before and sorted(first.collect()) == before
