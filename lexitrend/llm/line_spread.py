@@ -59,7 +59,8 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN
     found = lines.join(bad, "line").groupBy("row_id").agg(F.collect_set("line").alias("bad"))
     found = stored(found.select(F.col("row_id").alias(row), F.col("bad").alias(count)), "rows-with-boilerplate")
     kept = F.filter(_lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains(F.col(count), _hash(x)), F.lit(False)))
-    joined = with_row_ids(docs, row).join(found, row, "left").withColumn(row, F.when(F.col(count).isNotNull(), kept))
+    # rows with boilerplate grow with the corpus, so they are merged in at every size
+    joined = with_row_ids(docs, row).join(found.hint("merge"), row, "left").withColumn(row, F.when(F.col(count).isNotNull(), kept))
     untouched = F.col(row).isNull()
     return joined.select(
         *[
