@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lexitrend.llm.common import stored, unused_name, with_row_ids
 
@@ -105,7 +106,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return later.groupBy("row_id").agg(F.collect_list("run").alias("runs"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cleaned(texts: pd.Series, runs: pd.Series) -> pd.Series:
     return pd.Series([t if r is None else without_sentences(t, r) for t, r in zip(texts, runs)], dtype=object)
 
