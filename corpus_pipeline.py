@@ -9,13 +9,11 @@ that a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitrend.llm import decontaminate, language, mixing, sharding, simhash
 from lexitrend.llm.common import stored, unused_name, with_row_ids, without_rows
-from lexitrend.llm.queries import SHARDS, labelled_domains
-
-#: Share of its tokens that each domain keeps in the mix.
-KEPT = {"sound": 1.0, "low": 1.0, "toxic": 0.0}
+from lexitrend.llm.queries import SHARDS
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,12 +35,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document so often that the domains keep the shares in ``KEPT``."""
+    """Mix the domains as they are without the toxic documents, taking no document twice."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    rows, domains = mixing.domain_posteriors(with_row_ids(docs.select("doc_id", "text")), labelled_domains(labels))
+    labels = labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean").alias("domain"))
+    rows, domains = mixing.domain_posteriors(with_row_ids(docs.select("doc_id", "text")), labels)
     rows = stored(rows, "domain-posteriors")
-    targets = {d: KEPT[d] * tokens for d, tokens in mixing.supply(rows, domains).items()}
-    return mixing.take(docs, mixing.fit_rates(rows, domains, targets))
+    targets = mixing.supply_without(rows, domains, "toxic")
+    return mixing.take(docs, mixing.fit_rates(rows, domains, targets, most=1.0))
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ TRAINING_DOCUMENTS = 20_000
 FEATURES = 4_096
 #: A word of fewer training documents is no feature.
 MIN_DOCUMENTS = 5
+#: Log-likelihood by which a feature's split over the domains beats chance, at least. Words of a few documents often
+#: stand in one domain only by accident, and a long text has many of them.
+MIN_EVIDENCE = 15
 SMOOTHING = 0.1
 STEPS = 30
 #: Share of all tokens by which a domain may miss its target.
@@ -45,7 +48,7 @@ def _telling_words(words: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     ratios = [F.log((c + SMOOTHING) / (n + 2 * SMOOTHING) / overall) for c, n in zip(own, sizes.values())]
     told = sum(c * r for c, r in zip(own, ratios))
     ranked = counts.where(sum(own) >= MIN_DOCUMENTS).select("word", F.array(*ratios).alias("weights"), told.alias("told"))
-    return ranked.orderBy(F.desc("told"), "word").limit(FEATURES).select("word", "weights")
+    return ranked.where(F.col("told") >= MIN_EVIDENCE).orderBy(F.desc("told"), "word").limit(FEATURES).select("word", "weights")
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -90,12 +93,24 @@ def supply(rows: DataFrame, domains: Sequence[str]) -> dict[str, float]:
     return dict(zip(domains, _expected(rows, F.lit(1.0), len(domains)))) if domains else {}
 
 
-def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, float]) -> DataFrame:
+def supply_without(rows: DataFrame, domains: Sequence[str], unwanted: str) -> dict[str, float]:
+    """The tokens that each domain has in the documents that most likely belong to another one than ``unwanted``.
+
+    As targets these can be met. A target of 0 can't while documents of other
+    domains have a small chance of being unwanted: it would drop them as well.
+    """
+    if unwanted not in domains:
+        return supply(rows, domains)
+    chance = F.col("posterior")[list(domains).index(unwanted)]
+    return supply(rows.where(chance < F.array_max("posterior")), domains)
+
+
+def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, float], most: float = math.inf) -> DataFrame:
     """Add ``rate``: how often to take each document for its domains to get ``targets`` tokens.
 
     ``rows`` is a stored table from :func:`domain_posteriors`. Domains that
     ``targets`` doesn't name get none, and a target for a domain without any
-    tokens can't be met. Without domains every rate is 1.
+    tokens can't be met. No rate is above ``most``. Without domains every rate is 1.
     """
     have = supply(rows, domains)
     wanted = [targets.get(d, 0.0) for d in domains]
@@ -106,7 +121,8 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, flo
             break
         # a step of this length for each domain never overshoots, as the probabilities of a document add up to 1
         steps = [x / have[d] if have[d] else 0.0 for x, d in zip(excess, domains)]
-        rate = F.greatest(F.lit(0.0), rate - sum(F.col("posterior")[i] * s for i, s in enumerate(steps)))
+        moved = rate - sum(F.col("posterior")[i] * s for i, s in enumerate(steps))
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(most), moved))
     return rows.withColumn("rate", rate)
 
 
