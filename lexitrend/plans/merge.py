@@ -54,7 +54,9 @@ def _latest_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
     """``(version, attempt folder)`` of the newest committed run, or ``(0, None)``."""
     try:
         commits = spark.read.schema(COMMITS_READ_SCHEMA).json(f"{store}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0, None
     newest = commits.orderBy(F.col("version").desc()).limit(1).collect()
     if not newest:
