@@ -17,6 +17,7 @@ MIN_FIELDS = 52
 
 # Zero-based field positions of the typed event columns.
 EVENT_FIELDS = {
+    "event_id": 0,
     "actor1_code": 5,
     "actor1_name": 6,
     "actor1_country": 7,
@@ -25,6 +26,7 @@ EVENT_FIELDS = {
     "actor2_country": 17,
     "event_code": 26,
     "root_code": 28,
+    "quad_class": 29,
     "place_name": 50,
     "place_country": 51,
 }

@@ -50,28 +50,29 @@ def _slots(events: DataFrame, columns: list[str]) -> DataFrame:
     return events.select(*KEY_COLUMNS, "event_time", F.inline(F.array(*entries)))
 
 
+def state_key(code: Column, parts=STATE_CODE_PARTS) -> Column:
+    """STATE when the actor code contains a state part, else NO-STATE."""
+    is_state = F.lit(False)
+    for p in parts:
+        is_state = is_state | F.coalesce(code, F.lit("")).contains(p)
+    return F.when(is_state, "STATE").otherwise("NO-STATE")
+
+
+def violent_key(code: Column, codes=VIOLENT_ACTOR_CODES) -> Column:
+    """VIOLENT when the actor code equals a violent code, else NO-VIOLENT."""
+    return F.when(code.isin(*codes), "VIOLENT").otherwise("NO-VIOLENT")
+
+
 def state_actors(events: DataFrame, parts=STATE_CODE_PARTS) -> DataFrame:
     """Two rows per event: STATE when the actor code contains a state part."""
     rows = _slots(events, ["actor1_code", "actor2_code"])
-    code = F.coalesce(F.col("value"), F.lit(""))
-    is_state = None
-    for p in parts:
-        is_state = code.contains(p) if is_state is None else is_state | code.contains(p)
-    return _keyed(
-        rows.withColumn("key", F.when(is_state, "STATE").otherwise("NO-STATE")).withColumn("weight", F.lit(1)),
-        "slot",
-    )
+    return _keyed(rows.withColumn("key", state_key(F.col("value"), parts)).withColumn("weight", F.lit(1)), "slot")
 
 
 def violent_actors(events: DataFrame, codes=VIOLENT_ACTOR_CODES) -> DataFrame:
     """Two rows per event: VIOLENT when the actor code equals a violent code."""
     rows = _slots(events, ["actor1_code", "actor2_code"])
-    return _keyed(
-        rows.withColumn("key", F.when(F.col("value").isin(*codes), "VIOLENT").otherwise("NO-VIOLENT")).withColumn(
-            "weight", F.lit(1)
-        ),
-        "slot",
-    )
+    return _keyed(rows.withColumn("key", violent_key(F.col("value"), codes)).withColumn("weight", F.lit(1)), "slot")
 
 
 def country_mentions(events: DataFrame) -> DataFrame:
@@ -102,6 +103,22 @@ def protest_events(events: DataFrame, root_code: str = PROTEST_ROOT_CODE) -> Dat
     return _constant_key(events, F.col("root_code") == root_code, "PROTEST")
 
 
+def violent_place_countries(events: DataFrame, root_codes=VIOLENT_ROOT_CODES) -> DataFrame:
+    """Violent events with a known place and country: key = country code of the place, weight = mentions or 1."""
+    known = events.where(F.col("root_code").isin(*root_codes) & (F.col("place_name") != "") & (F.col("place_country") != ""))
+    return _keyed(known.withColumn("key", F.col("place_country")).withColumn("weight", F.coalesce("mentions", F.lit(1))))
+
+
+def digest_keys(events: DataFrame) -> DataFrame:
+    """``(report, event_time, key)``: the keys of the country, event-code and actor reports from one pass."""
+    columns = [("country", F.col(c)) for c in ("actor1_country", "actor2_country", "place_country")]
+    columns.append(("event_code", F.col("event_code")))
+    columns += [("state_actor", state_key(F.col(c))) for c in ("actor1_code", "actor2_code")]
+    columns += [("violent_actor", violent_key(F.col(c))) for c in ("actor1_code", "actor2_code")]
+    entries = F.array(*[F.struct(F.lit(r).alias("report"), k.alias("key")) for r, k in columns])
+    return events.select("event_time", F.inline(entries)).where("report != 'country' or key != ''")
+
+
 def watchlist_patterns(watchlist: DataFrame) -> list[str]:
     """The watchlist's patterns in position order, repeats kept."""
     rows = watchlist.where(F.col("pattern").isNotNull()).orderBy("position").select("pattern").collect()

@@ -35,10 +35,11 @@ EVENT_COLUMNS = [
 ]
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def parse_events(lines: DataFrame, *more: str) -> DataFrame:
     """Typed columns plus ``reject_reason`` for every raw line.
 
-    ``lines`` needs ``file_name``, ``line_no`` and ``value``.
+    ``lines`` needs ``file_name``, ``line_no`` and ``value``. ``more`` names
+    fields that are not columns of the event table.
     """
     split = lines.select(
         "file_name",
@@ -56,7 +57,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
         "mentions": F.when(ok, ef.mentions(F.col("_f"))),
     }
     return split.select(
-        *[typed[c].alias(c) if c in typed else F.col(c) for c in EVENT_COLUMNS],
+        *[typed[c].alias(c) if c in typed else F.col(c) for c in [*EVENT_COLUMNS, *more]],
         "reject_reason",
         "value",
     )
@@ -67,9 +68,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return parse_events(lines).drop("value")
 
 
-def valid_events(lines: DataFrame) -> DataFrame:
-    """Typed rows of the lines that parse; repeats kept."""
-    return parse_events(lines).where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
+def valid_events(lines: DataFrame, *more: str) -> DataFrame:
+    """Typed rows of the lines that parse, with the fields named in ``more``; repeats kept."""
+    return parse_events(lines, *more).where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS, *more)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lexitrend.functions import weeks
 from lexitrend.operators import extract, weekly
+from lexitrend.operators.ranking import top_k
 
 Extractor = Callable[[DataFrame], DataFrame]
 
@@ -23,6 +26,8 @@ LEADER_MIN_SHARE = 0.05
 HOTSPOT_MIN_SHARE = 0.1
 HOTSPOT_MIN_TOTAL = 100
 HOTSPOT_MIN_WEEK_TOTAL = 100
+# Verbal and material conflict.
+CONFLICT_CLASSES = ("3", "4")
 
 
 def weekly_top_keys(events: DataFrame, extractor: Extractor = extract.state_actors, k: int = TOP5) -> DataFrame:
@@ -64,3 +69,62 @@ def weekly_violence_hotspots(
     """Weekly places dominating coverage of violent events."""
     totals = weekly.window_totals(extract.violent_places(events))
     return violence_hotspots(totals, k, min_share, min_total, min_week_total)
+
+
+def hotspot_actors(events: DataFrame, k: int = TOP5) -> DataFrame:
+    """The k actors most mentioned in the violent events at each weekly hotspot.
+
+    An event counts for both of its actors, twice if they have the same name.
+    """
+    hotspots = weekly_violence_hotspots(events).select(
+        *weekly.WEEK_COLUMNS, F.col("key").alias("place"), F.col("total").alias("place_total")
+    )
+    violent = events.where(F.col("root_code").isin(*extract.VIOLENT_ROOT_CODES) & (F.col("place_name") != ""))
+    named = violent.select(
+        weeks.week(F.col("event_time"))["start"].alias("window_start"),
+        F.col("place_name").alias("place"),
+        F.coalesce("mentions", F.lit(1)).cast("bigint").alias("weight"),
+        F.explode(F.array("actor1_name", "actor2_name")).alias("actor"),
+    ).where("actor != ''")
+    mentions = named.groupBy("window_start", "place", "actor").agg(F.sum("weight").alias("mentions"))
+    found = hotspots.join(mentions, ["window_start", "place"])
+    ranked = top_k(found, ["window_start", "place"], [F.col("mentions").desc(), F.col("actor").asc()], k)
+    return ranked.select(*weekly.WEEK_COLUMNS, "place", "place_total", "rank", "actor", "mentions")
+
+
+def country_pair_conflict(events: DataFrame) -> DataFrame:
+    """Weekly events from one country towards another, and the share of them that is conflict.
+
+    ``events`` needs ``quad_class``.
+    """
+    between = events.where("actor1_country != '' and actor2_country != '' and actor1_country != actor2_country")
+    conflict = F.count_if(F.col("quad_class").isin(*CONFLICT_CLASSES))
+    return (
+        between.groupBy(
+            weeks.week(F.col("event_time")).alias("w"),
+            F.col("actor1_country").alias("source"),
+            F.col("actor2_country").alias("target"),
+        )
+        .agg(F.count(F.lit(1)).alias("events"), conflict.alias("conflict_events"))
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "source",
+            "target",
+            "events",
+            "conflict_events",
+            (F.col("conflict_events") / F.col("events")).alias("conflict_share"),
+        )
+    )
+
+
+def weekly_digest(events: DataFrame, k: int = TOP5) -> DataFrame:
+    """Each week's k most frequent countries, event codes and kinds of actors, by ``report``."""
+    totals = (
+        extract.digest_keys(events)
+        .groupBy("report", weeks.week(F.col("event_time")).alias("w"), "key")
+        .agg(F.count(F.lit(1)).alias("total"))
+        .select("report", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "total")
+    )
+    ranked = top_k(totals, ["report", *weekly.WEEK_COLUMNS], [F.col("total").desc(), F.col("key").asc()], k)
+    return ranked.select("report", *weekly.RANKED_COLUMNS)

@@ -90,6 +90,33 @@ def window_peak(totals: DataFrame) -> DataFrame:
     return window_top_k(totals, 1).where(F.col("total") > 0).select(*WEEK_COLUMNS, "key", "total")
 
 
+def shares_of_week(totals: DataFrame) -> DataFrame:
+    """Each key's total with its share of all totals of the week; null where those add up to 0."""
+    sums = totals.groupBy("window_start").agg(F.sum("total").alias("_all"))
+    share = F.when(F.col("_all") != 0, F.col("total").cast("double") / F.col("_all"))
+    return totals.join(sums, "window_start").select(*WEEK_COLUMNS, "key", "total", share.alias("share"))
+
+
+def surges(totals: DataFrame, k: int, weeks_before: int = 4) -> DataFrame:
+    """Each week's k keys whose total rose most above their mean over the weeks before.
+
+    A week without rows counts as 0 in the mean. The first weeks of the table
+    have too little before them and are left out. Keys that did not rise are too.
+    """
+    number = F.floor(F.unix_seconds("window_start") / (7 * 86400))
+    # a row for each week of the key
+    before = Window.partitionBy("key").orderBy(number).rangeBetween(-weeks_before, -1)
+    baseline = F.coalesce(F.sum("total").over(before), F.lit(0)) / F.lit(float(weeks_before))
+    first = totals.agg(F.min(number)).scalar()
+    rose = (
+        totals.withColumn("baseline", baseline)
+        .withColumn("rise", F.col("total") - F.col("baseline"))
+        .where((F.col("rise") > 0) & (number >= first + weeks_before))
+    )
+    ranked = top_k(rose, WEEK_COLUMNS, [F.col("rise").desc(), F.col("key").asc()], k)
+    return ranked.select(*RANKED_COLUMNS, "baseline", "rise")
+
+
 def week_labels(events: DataFrame, duration: str = weeks.WEEK) -> DataFrame:
     """Weeks holding at least one event, with their label and event count."""
     return (

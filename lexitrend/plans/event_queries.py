@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitrend import session
 from lexitrend.functions import event_fields as ef
@@ -179,6 +180,31 @@ def weekly_top5_leaders_unfiltered(spark: SparkSession, tables_dir: str) -> Data
     return weekly.window_top_k(_leader_totals(spark, tables_dir), TOP5)
 
 
+def weekly_leader_share_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each watchlist-matched name's mentions and their share of all such mentions of the week."""
+    return weekly.shares_of_week(_leader_totals(spark, tables_dir))
+
+
+def weekly_place_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of violent events per week and country of the place."""
+    return weekly.window_totals(extract.violent_place_countries(_events(spark, tables_dir)))
+
+
+def weekly_country_pair_conflict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly events from one country towards another and the share that is conflict."""
+    return reports.country_pair_conflict(parse.valid_events(_lines(spark, tables_dir), "quad_class"))
+
+
+def weekly_hotspot_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five actors most mentioned in the violent events at each weekly hotspot."""
+    return reports.hotspot_actors(_events(spark, tables_dir))
+
+
+def weekly_place_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's ten places whose violent-event mentions rose most above their four weeks before."""
+    return weekly.surges(_place_totals(spark, tables_dir), TOP10)
+
+
 # ---------------------------------------------------------------- written reports
 
 
@@ -253,6 +279,20 @@ def weekly_violence_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, "weekly_violence_hotspots", violence_hotspots(_place_totals(spark, tables_dir)))
 
 
+def weekly_digest(spark: SparkSession, text_dir: str) -> DataFrame:
+    """The weekly top fives of countries, event codes and actors from a folder of raw text files.
+
+    Each report is also written as one text file with a line for each week.
+    """
+    session.pin_utc(spark)
+    folder = session.run_dir(spark, "weekly_digest")
+    events = parse.valid_events(event_sources.read_event_text(spark, text_dir))
+    stored = sinks.write_table(reports.weekly_digest(events), folder + "/rows")
+    for report in ("country", "event_code", "state_actor", "violent_actor"):
+        sinks.write_window_report(stored.where(F.col("report") == report), f"{folder}/{report}")
+    return stored
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 
@@ -389,6 +429,46 @@ WEEKLY_VIOLENT_EVENT_COUNTS_SQL = _top_sql(_totals_sql(VIOLENT_EVENT_ROWS_SQL),
 WEEKLY_PROTEST_EVENT_COUNTS_SQL = _top_sql(_totals_sql(PROTEST_EVENT_ROWS_SQL), 5)
 WEEKLY_VIOLENT_ACTOR_TOP5_SQL = _top_sql(_totals_sql(VIOLENT_ACTOR_ROWS_SQL), 5)
 
+WEEKLY_LEADER_SHARE_OF_WEEK_SQL = f"""SELECT window_start, window_end, key, total,
+  total::DOUBLE / nullif(sum(total) OVER (PARTITION BY window_start), 0)::DOUBLE AS share FROM ({_LEADER_TOTALS}) AS t"""
+WEEKLY_PLACE_COUNTRY_TOTALS_SQL = _totals_sql(f"""SELECT event_time, place_country AS key, coalesce(mentions, 1) AS weight
+FROM {_VALID} WHERE root_code IN {_VIOLENT} AND place_name <> '' AND place_country <> ''""")
+WEEKLY_COUNTRY_PAIR_CONFLICT_SQL = f"""
+SELECT window_start, window_start + INTERVAL 7 days AS window_end, source, target, count(*) AS events,
+  count(*) FILTER (quad_class IN ('3', '4')) AS conflict_events,
+  (count(*) FILTER (quad_class IN ('3', '4')))::DOUBLE / count(*) AS conflict_share
+FROM (SELECT *, time_bucket(INTERVAL 7 days, event_time, TIMESTAMP '1970-01-01') AS window_start,
+        actor1_country AS source, actor2_country AS target
+      FROM {_VALID} WHERE actor1_country <> '' AND actor2_country <> '' AND actor1_country <> actor2_country) AS b
+GROUP BY window_start, source, target"""
+WEEKLY_HOTSPOT_ACTORS_SQL = f"""
+WITH named AS (
+  SELECT time_bucket(INTERVAL 7 days, event_time, TIMESTAMP '1970-01-01') AS window_start, place_name AS place,
+    coalesce(mentions, 1) AS weight, unnest([actor1_name, actor2_name]) AS actor
+  FROM {_VALID} WHERE root_code IN {_VIOLENT}
+), summed AS (
+  SELECT window_start, place, actor, CAST(sum(weight) AS BIGINT) AS mentions FROM named WHERE actor <> '' GROUP BY ALL
+), ranked AS (
+  SELECT h.window_start, h.window_end, place, h.total AS place_total,
+    CAST(row_number() OVER (PARTITION BY h.window_start, place ORDER BY mentions DESC, actor) AS INTEGER) AS rank, actor, mentions
+  FROM summed JOIN ({WEEKLY_VIOLENCE_HOTSPOTS_SQL}) AS h ON h.window_start = summed.window_start AND h.key = place
+)
+SELECT * FROM ranked WHERE rank <= 5"""
+WEEKLY_PLACE_SURGES_SQL = f"""
+WITH t AS ({_PLACE_TOTALS}), baselines AS (
+  SELECT t.window_start, t.window_end, t.key, t.total, coalesce(sum(b.total), 0)::DOUBLE / 4 AS baseline
+  FROM t LEFT JOIN t AS b ON b.key = t.key AND b.window_start < t.window_start
+    AND b.window_start >= t.window_start - INTERVAL 28 days
+  GROUP BY ALL
+), rises AS (
+  SELECT *, total - baseline AS rise FROM baselines
+), ranked AS (
+  SELECT window_start, window_end,
+    CAST(row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, key) AS INTEGER) AS rank, key, total, baseline, rise
+  FROM rises WHERE rise > 0 AND window_start >= (SELECT min(window_start) FROM t) + INTERVAL 28 days
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
 
 def approx_weekly_top10_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each week's ten top violent places, totals over by at most 0.5% of the true tenth."""

@@ -2,12 +2,14 @@
 
 Event files land in a folder as Parquet files with the fixed raw-line schema
 ``(file_name, line_no, value)``. Batch jobs read the whole folder; streaming
-jobs read it as a stream of new files (see :mod:`lexitrend.streaming`).
+jobs read it as a stream of new files (see :mod:`lexitrend.streaming`). Folders
+of raw tab-separated text files give the same columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitrend.sources.tables import EVENT_LINE_SCHEMA
 
@@ -23,6 +25,22 @@ def read_event_files(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(EVENT_LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
 
 
+def read_event_text(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line of the plain text files under ``paths``, as raw lines.
+
+    A line feed, a carriage return or both end a line. Text lines have no
+    number: ``line_no`` is null. An empty folder gives no rows; a missing one raises.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(list(paths))
+    return text_lines(lines)
+
+
+def text_lines(lines: DataFrame) -> DataFrame:
+    """Lines of a text source, batch or stream, in the raw-line columns."""
+    number = F.lit(None).cast(EVENT_LINE_SCHEMA["line_no"].dataType)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), number.alias("line_no"), "value")
+
+
 def union_event_files(lines: DataFrame, drops: DataFrame) -> DataFrame:
     """Raw lines of the files listed in ``drops``, with each file's arrival time.
 

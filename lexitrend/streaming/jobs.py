@@ -8,6 +8,8 @@ not yet committed.
 
 * :func:`start_parsed_events` appends valid typed rows to a table and rejected
   lines to a quarantine, through two exactly-once file sinks.
+* :func:`start_distinct_events` appends each different line of raw text files
+  once, however often later files repeat it.
 * :func:`start_weekly_totals` keeps running ``(week, key)`` totals in state
   with no watermark, so rows for old weeks that arrive late still count, and
   replaces a totals table with the full updated totals after every trigger.
@@ -32,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitrend.functions import weeks
 from lexitrend.operators import parse, weekly
 from lexitrend.sources import sinks
+from lexitrend.sources.events import text_lines
 from lexitrend.sources.tables import EVENT_LINE_SCHEMA
 
 Extractor = Callable[[DataFrame], DataFrame]
@@ -96,6 +99,57 @@ def start_parsed_events(
     return started
 
 
+# Typed columns of the table of distinct events.
+DISTINCT_EVENT_COLUMNS = [
+    "event_id",
+    "event_time",
+    "actor1_code",
+    "actor1_name",
+    "actor2_code",
+    "actor2_name",
+    "event_code",
+    "root_code",
+    "mentions",
+    "place_name",
+    "place_country",
+]
+
+
+def distinct_events(lines: DataFrame) -> DataFrame:
+    """One typed row for each different valid line, compared as it stands.
+
+    On a stream the state keeps a digest of every line seen, as a repeat may
+    arrive at any time. It grows with the distinct lines: keep it on disk by
+    choosing the RocksDB provider for ``spark.sql.streaming.stateStore.providerClass``.
+    """
+    valid = parse.parse_events(lines, "event_id").where(F.col("reject_reason").isNull())
+    digest = F.sha2(F.col("value").cast("binary"), 256)
+    return valid.withColumn("digest", digest).dropDuplicates(["digest"]).select(*DISTINCT_EVENT_COLUMNS)
+
+
+def start_distinct_events(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the distinct events of the text files landing under ``landing`` to ``table``."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    writer = (
+        distinct_events(text_lines(reader.text(landing)))
+        .writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def _running_totals(stream: DataFrame, extractor: Extractor) -> DataFrame:
     return stream_window_totals(extractor(parse.valid_events(stream)))
 
