@@ -1,8 +1,8 @@
 """Removal of passages that repeat, found as runs of consecutive sentences.
 
-Every run of ``RUN`` consecutive sentences is hashed. Where a hash occurs more
-than once in the corpus, its first occurrence stays, and every sentence that
-any other occurrence covers is removed.
+Every run of ``RUN`` consecutive sentences, or more if they are short, is
+hashed. Where a hash occurs more than once in the corpus, its first occurrence
+stays, and every sentence that any other occurrence covers is removed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 from lexitrend.llm.common import stored, unused_name, with_row_ids
 
 RUN = 3
-#: Runs of fewer words than this are too common to tell a copied passage.
+#: Fewer words than this are too common to tell a copied passage, so a run goes on until it has them.
 MIN_WORDS = 10
 #: A longer sentence is cut, counted from its start, so that no passage is too long a sentence to form a run.
 LONGEST = 16
@@ -44,38 +44,41 @@ def sentence_starts(words: list[str]) -> np.ndarray:
     return np.repeat(starts, pieces) + LONGEST * (np.arange(pieces.sum()) - first)
 
 
+def run_ends(starts: np.ndarray, words: int) -> np.ndarray:
+    """For each run, in order, the number of the sentence after it.
+
+    Run ``i`` starts with sentence ``i``. Where the text ends too early there is
+    no run.
+    """
+    enough = np.searchsorted(np.append(starts, words), starts + MIN_WORDS)
+    ends = np.maximum(np.arange(len(starts)) + RUN, enough)
+    return ends[ends <= len(starts)]
+
+
 def run_hashes(text: str | None) -> np.ndarray:
-    """A hash for each run of sentences, in order, 0 for one of too few words.
+    """A hash for each run of sentences, in order.
 
-    Case and white space don't count. A text of fewer than ``RUN`` sentences
-    has no run.
+    Case and white space don't count. A text of fewer than ``RUN`` sentences or
+    ``MIN_WORDS`` words has no run.
     """
     words = (text or "").split()
     starts = sentence_starts(words)
-    runs = len(starts) - RUN + 1
-    if runs < 1:
-        return np.zeros(0, np.int64)
-    ends = [*starts[1:].tolist(), len(words)]
-    own = np.fromiter(
-        (xxhash.xxh64_intdigest(" ".join(words[a:b]).lower()) for a, b in zip(starts.tolist(), ends)), np.uint64, len(starts)
-    )
-    mixed = np.zeros(runs, np.uint64)
-    for i in range(RUN):
-        mixed = (mixed ^ own[i : i + runs]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    long_enough = np.array(ends)[RUN - 1 :] - starts[:runs] >= MIN_WORDS
-    return np.where(long_enough, mixed, 0).view(np.int64)
+    ends = run_ends(starts, len(words))
+    bounds = np.append(starts, len(words))
+    words = [w.lower() for w in words]
+    spans = zip(starts.tolist(), bounds[ends].tolist())
+    return np.fromiter((xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in spans), np.uint64, len(ends)).view(np.int64)
 
 
 def without_sentences(text: str, runs: list[int]) -> str:
     """``text`` without the sentences that the runs of these numbers cover, and the white space after them."""
     spans = [m.span() for m in WORD.finditer(text)]
     starts = sentence_starts([text[a:b] for a, b in spans])
-    gone = np.zeros(len(starts), bool)
-    for i in range(RUN):
-        gone[np.array(runs) + i] = True
+    change = np.zeros(len(starts) + 1, int)
+    np.add.at(change, runs, 1)
+    np.subtract.at(change, run_ends(starts, len(spans))[runs], 1)
     at = [0, *(spans[i][0] for i in starts[1:]), len(text)]
-    return "".join(text[a:b] for a, b, x in zip(at, at[1:], gone) if not x)
+    return "".join(text[a:b] for a, b, x in zip(at, at[1:], change.cumsum()) if not x)
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     the place in the text.
     """
     hashed = stored(_hashed(docs), "sentence-runs")
-    runs = hashed.select("row_id", "doc_id", F.posexplode("hashes").alias("run", "hash")).where("hash <> 0")
+    runs = hashed.select("row_id", "doc_id", F.posexplode("hashes").alias("run", "hash"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "run")
     first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     first = first.select("hash", F.col("first.row_id").alias("first_row"), F.col("first.run").alias("first_run"))
