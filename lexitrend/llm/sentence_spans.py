@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,25 +24,45 @@ from lexitrend.llm.common import stored, unused_name, with_row_ids
 RUN = 3
 #: Fewer words than this are too common to tell a copied passage, so a run goes on until it has them.
 MIN_WORDS = 10
-#: A longer sentence is cut, counted from its start, so that no passage is too long a sentence to form a run.
+#: A longer sentence is cut, so that no passage is too long a sentence to form a run.
 LONGEST = 16
+#: Of so many words in a row, a long sentence is cut before at least one.
+WINDOW = 8
 
 WORD = re.compile(r"\S+")
 
 
+def cuts(words: list[str]) -> np.ndarray:
+    """For each word, whether its hash is the smallest of some ``WINDOW`` words in a row.
+
+    Only the words nearby decide, so equal passages are cut alike wherever they
+    stand, but for ``WINDOW - 1`` words at either end.
+    """
+    own = np.fromiter(map(xxhash.xxh32_intdigest, " ".join(words).lower().split(" ")), np.int64, len(words))
+    windows = len(words) - WINDOW + 1
+    smallest = reduce(np.minimum, (own[i : i + windows] for i in range(WINDOW)))
+    found = np.zeros(len(words), bool)
+    for i in range(WINDOW):
+        found[i : i + windows] |= own[i : i + windows] == smallest
+    return found
+
+
 def sentence_starts(words: list[str]) -> np.ndarray:
     """The numbers of the words that start a sentence.
 
     A sentence starts after a full stop, question or exclamation mark, and at
-    any capital: text that was pasted into a sentence starts so.
+    any capital: text that was pasted into a sentence starts so. The pieces of a
+    long sentence count as sentences.
     """
     if not words:
         return np.zeros(0, np.int64)
     starts = [0, *(i for i, (last, word) in enumerate(zip(words, words[1:]), 1) if last[-1] in ".!?" or word[0].isupper())]
-    starts = np.array(starts)
-    pieces = -(-np.diff(starts, append=len(words)) // LONGEST)
-    first = np.repeat(np.cumsum(pieces) - pieces, pieces)
-    return np.repeat(starts, pieces) + LONGEST * (np.arange(pieces.sum()) - first)
+    sizes = np.diff(starts, append=len(words))
+    if sizes.max() <= LONGEST:
+        return np.array(starts)
+    first = np.repeat(sizes > LONGEST, sizes) & cuts(words)
+    first[starts] = True
+    return np.flatnonzero(first)
 
 
 def run_ends(starts: np.ndarray, words: int) -> np.ndarray:
@@ -55,8 +76,8 @@ def run_ends(starts: np.ndarray, words: int) -> np.ndarray:
     return ends[ends <= len(starts)]
 
 
-def run_hashes(text: str | None) -> np.ndarray:
-    """A hash for each run of sentences, in order.
+def hashed_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of sentences, in order, a hash and whether the text has an equal run that ends before it.
 
     Case and white space don't count. A text of fewer than ``RUN`` sentences or
     ``MIN_WORDS`` words has no run.
@@ -65,9 +86,11 @@ def run_hashes(text: str | None) -> np.ndarray:
     starts = sentence_starts(words)
     ends = run_ends(starts, len(words))
     bounds = np.append(starts, len(words))
-    words = [w.lower() for w in words]
+    words = " ".join(words).lower().split(" ")
     spans = zip(starts.tolist(), bounds[ends].tolist())
-    return np.fromiter((xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in spans), np.uint64, len(ends)).view(np.int64)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in spans), np.uint64, len(ends))
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return hashes.view(np.int64), np.arange(len(ends)) >= ends[first[which]]
 
 
 def without_sentences(text: str, runs: list[int]) -> str:
@@ -84,13 +107,15 @@ def without_sentences(text: str, runs: list[int]) -> str:
 def _hashed(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = pa.array([run_hashes(t.as_py()) for t in batch.column("text")], pa.list_(pa.int64()))
+            found = [hashed_runs(t.as_py()) for t in batch.column("text")]
+            hashes = pa.array([x for x, _ in found], pa.list_(pa.int64()))
+            again = pa.array([x for _, x in found], pa.list_(pa.bool_()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), batch.column("doc_id"), hashes], ["row_id", "doc_id", "hashes"]
+                [batch.column("row_id"), batch.column("doc_id"), hashes, again], ["row_id", "doc_id", "hash", "again"]
             )
 
     return docs.select("row_id", F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row_id long, doc_id long, hashes array<long>"
+        run, "row_id long, doc_id long, hash array<long>, again array<boolean>"
     )
 
 
@@ -98,14 +123,16 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """``(row_id, doc_id, text)`` -> ``(row_id, runs)``: the numbers of the runs that another place has first.
 
     First is the smallest ``doc_id`` (nulls last), then the row's number, then
-    the place in the text.
+    the place in the text. A run that overlaps the first one is none of these,
+    or a word said over and over would lose its first passage too.
     """
     hashed = stored(_hashed(docs), "sentence-runs")
-    runs = hashed.select("row_id", "doc_id", F.posexplode("hashes").alias("run", "hash"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "run")
+    runs = hashed.select("row_id", "doc_id", F.posexplode(F.arrays_zip("hash", "again")).alias("run", "x"))
+    runs = runs.select("row_id", "doc_id", "run", "x.hash", "x.again")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = first.select("hash", F.col("first.row_id").alias("first_row"), F.col("first.run").alias("first_run"))
-    later = runs.select("row_id", "run", "hash").join(first, "hash").where("row_id <> first_row or run <> first_run")
+    first = first.select("hash", F.col("first.row_id").alias("first_row"))
+    later = runs.select("row_id", "run", "hash", "again").join(first, "hash").where("row_id <> first_row or again")
     return later.groupBy("row_id").agg(F.collect_list("run").alias("runs"))
 
 

@@ -23,3 +23,18 @@ def test_a_repeated_passage_in_capitals_goes(spark, passage):
     for shouted in (" ".join(passage).upper(), " ".join(passage).title()):
         texts = [shouted, f"before it. {shouted} After it.", "SHORT TEXT", "SHORT TEXT", None, ""]
         assert cleaned(spark, texts) == [shouted, "before it. After it.", "SHORT TEXT", "SHORT TEXT", None, ""]
+
+
+def test_a_repeated_passage_without_sentences_goes_wherever_it_stands(spark, passage):
+    texts = [" ".join([*(f"own{i}" for i in range(40)), *passage])]
+    texts += [" ".join([*(f"other{n}x{i}" for i in range(n)), *passage, *(f"more{n}x{i}" for i in range(9))]) for n in range(20, 36)]
+    first, *later = cleaned(spark, texts)
+    assert first == texts[0]
+    for n, text in enumerate(later, 20):
+        left = text.split()
+        assert sum(w.startswith("term") for w in left) < 2 * sentence_spans.WINDOW
+        assert sum(not w.startswith("term") for w in left) == n + 9
+
+
+def test_the_first_passage_of_a_word_said_over_and_over_stays(spark):
+    assert cleaned(spark, ["ha " * 45, "ha " * 45]) == ["ha " * sentence_spans.MIN_WORDS, ""]
