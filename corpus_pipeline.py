@@ -17,10 +17,14 @@ from lexitrend.llm.queries import SHARDS
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter."""
+    """Drop documents whose language can't be told: null texts and those without a letter.
+
+    Without any label no language is learned, and every text with a letter stays.
+    """
     model = language.train(docs.select("text", "lang"))
     found = language.identify(with_row_ids(docs.select("text")), model)
-    return without_rows(docs, found.where(found.lang_pred == language.UNDETERMINED))
+    # a text with letters is ambiguous if there is no language to choose
+    return without_rows(docs, found.where((found.lang_pred == language.UNDETERMINED) & ~found.ambiguous))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
