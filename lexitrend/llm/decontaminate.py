@@ -1,8 +1,8 @@
 """Benchmark items inside documents, exact or paraphrased.
 
 Latent semantic retrieval. The benchmark's items are weighted by TF-IDF, with
-document frequencies from the whole corpus, and a distributed randomised SVD
-gives the space that holds most of them. Every document is searched as
+frequencies from the whole corpus or from the benchmark, whichever make a word
+rarer, and a distributed randomised SVD gives the space that holds most of them. Every document is searched as
 overlapping passages: a passage near an item in that space is a candidate. The
 longest common subsequence of words and the words of the answer then decide.
 
@@ -36,8 +36,8 @@ MIN_LENGTH = 0.6
 MIN_SHARED = 0.8
 #: Without an ``answer`` column, the last words of an item are its answer.
 ANSWER_WORDS = 6
-#: Words with more than this share of the documents tell nothing.
-COMMON = 0.2
+#: The least weight of a word. It isn't 0, or an item that most documents hold would be found in none.
+MIN_WEIGHT = 0.1
 STEP = 8
 #: Words that are searched at once, so that a long text needs no more memory than a short one.
 BLOCK = 1 << 16
@@ -137,7 +137,10 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
     found = _document_counts(docs, terms)
     total = found.get(-1, 0)
     counts = np.array([found.get(i, 0) for i in range(len(terms))])
-    weight = np.where(counts > COMMON * total + 1, 0, np.log((1 + total) / (1 + counts)) + 1)
+    among = Counter(w for x in items for w in set(x.words))
+    # a leak that many documents hold makes its words common there, but not in the benchmark
+    rarity = np.maximum((1 + total) / (1 + counts), (1 + len(items)) / (1 + np.array([among[w] for w in terms])))
+    weight = np.maximum(np.log(rarity), MIN_WEIGHT)
 
     rows = []
     for x in items:
@@ -152,13 +155,11 @@ def build_index(docs: DataFrame, items: list[Item]) -> Index:
         own = groups.setdefault(length, ([], []))
         own[0].append(x)
         own[1].append(vector)
-    used = np.flatnonzero(weight)
-    row = {int(t): i for i, t in enumerate(used)}
     packed = {}
     for length, (own, vectors) in groups.items():
         size = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         packed[length] = own, (np.array(vectors) / size[:, None]).astype(np.float32), size
-    return Index({w: row[t] for w, t in terms.items() if t in row}, latent[used].astype(np.float32), packed)
+    return Index(terms, latent.astype(np.float32), packed)
 
 
 def leaks_in(text: str | None, index: Index) -> dict[int, tuple[float, float, int]]:
@@ -186,6 +187,9 @@ def leaks_in(text: str | None, index: Index) -> dict[int, tuple[float, float, in
             near_enough = (cosine >= MIN_COSINE) & (along >= MIN_LENGTH * sizes)
             for at, i in zip(*np.nonzero(near_enough)):
                 item, near = items[i], part[max(0, at * STEP - length // 2) : at * STEP + length + length // 2]
+                # most candidates lack too many words for any order to help
+                if 1 - len(set(item.words).difference(near)) / len(item.words) < MIN_SHARED - 1e-9:
+                    continue
                 share = shared_words(item.words, near) / len(item.words)
                 if share >= MIN_SHARED and shared_words(item.answer, near) >= MIN_SHARED * len(item.answer):
                     found = (share, float(cosine[at, i]), start + int(at) * STEP)
