@@ -13,9 +13,11 @@ from lexitrend.llm import (
     ann_graph,
     context_tree,
     decontaminate,
+    hard_negatives,
     language,
     line_spread,
     mixing,
+    personal_data,
     sentence_spans,
     sharding,
     simhash,
@@ -127,3 +129,30 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         "bits_per_byte",
     )
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with some labels wrong on purpose.
+
+    Every seventh vector gets the next label, as labels of real data hold errors.
+    """
+    vectors = _table(spark, tables_dir, "embeddings")
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = stored(hard_negatives.usable(vectors.withColumn("label", wrong)), "whole-vectors")
+    return hard_negatives.mine(rows, rows.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document: plain finds counted by kind and hashed, and all finds."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", personal_data.spans(F.col("text")).alias("found"))
+    listed = lambda found: F.array_join(
+        F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    plain = F.filter("found", lambda s: s["plain"])
+    count = lambda kind: F.size(F.filter("found", lambda s: s["plain"] & (s["kind"] == kind))).cast("long")
+    return docs.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
