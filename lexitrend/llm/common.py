@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +29,60 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+#: Keys that can be common, see :func:`join_common`.
+COMMON_KEYS = 1_000
+#: Where a row is stored: its file, as a hash, and its place there.
+ROW_ID = "struct<file:bigint,row:bigint>"
+
+
 def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number the rows, so that null or repeated keys cannot mix rows up.
+    """Tell the rows apart by file and place in it, so that null or repeated keys cannot mix rows up.
 
-    The numbers follow the order of the files, so each read of the same stored
-    table gives the same ones; ``df`` has to be such a table, without a
-    shuffle or sample in between.
+    Each read of a table gives a row the same id, on any number of cores.
+    ``df`` has to be a table in Parquet files, see :func:`in_files`, without a
+    shuffle, join or explode in between.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return df.withColumn(name, F.struct(file.alias("file"), row.alias("row")))
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number (:func:`with_row_ids`) is not in ``dropped.row_id``."""
+def in_files(df: DataFrame) -> DataFrame:
+    """``df`` itself if it is read from files, else a stored copy."""
+    try:
+        with_row_ids(df)
+    except AnalysisException:
+        return stored(df, "rows")
+    return df
+
+
+def _rows_joined(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     name = unused_name(docs, "row_id")
-    bad = stored(dropped.select(F.col("row_id").alias(name)), "dropped-rows")
-    return with_row_ids(docs, name).join(bad, name, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    chosen = stored(chosen.select(F.col("row_id").alias(name)), "chosen-rows")
+    return with_row_ids(docs, name).join(chosen, name, how).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs``, a table in files, whose id (:func:`with_row_ids`) is in ``kept.row_id``."""
+    return _rows_joined(docs, kept, "left_semi")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, a table in files, whose id (:func:`with_row_ids`) is not in ``dropped.row_id``."""
+    return _rows_joined(docs, dropped, "left_anti")
+
+
+def join_common(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, one row for each key, where a key may be in a large part of ``rows``.
+
+    ``count`` names the column of ``table`` that tells how many rows have the
+    key. At most ``COMMON_KEYS`` keys are common enough to be sent to the rows;
+    the others meet in a shuffle.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    is_common = F.col(count) > total / COMMON_KEYS
+    common = F.broadcast(table.where(is_common))
+    rest = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(table.where(~is_common), key)
+    return rows.join(common, key).unionByName(rest)
 
 
 def id_fold(key: Column, folds: int = 5) -> Column:

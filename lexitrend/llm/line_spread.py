@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitrend.llm.common import stored, unused_name, with_row_ids
+from lexitrend.llm.common import in_files, stored, unused_name, with_row_ids
 
 MIN_SITES = 10
 #: Sketches have 2**LOG_SLOTS slots; their standard error is about 1.04 / sqrt(slots), here 6.5 %.
@@ -44,12 +44,13 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs``, a stored table with ``text`` and a site column, without its cross-site lines.
+    """``docs`` with ``text`` and a site column, without its cross-site lines.
 
     Every row and column stays. ``removed_lines`` (a name with underscores
     added if it is taken) counts what was cut. Null, empty and blank texts stay
     as they are, and blank lines are never boilerplate.
     """
+    docs = in_files(docs)
     row, count = unused_name(docs, "row_id"), unused_name(docs, "removed_lines")
     lines = with_row_ids(docs.select("text", F.col(site).cast("string").alias("site"))).select(
         "row_id", "site", F.explode(_lines(F.col("text"))).alias("line")

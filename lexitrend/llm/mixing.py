@@ -127,13 +127,13 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, flo
 
 
 def take(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """``docs``, a stored table, with each row as often as ``(row_id, rate)`` says.
+    """``docs``, a table in files, with each row as often as ``(row_id, doc_id, tokens, rate)`` says.
 
     A rate of 2.3 gives two copies, or three for three tenths of such rows,
-    chosen by a hash of the row's number. Rows without a rate are taken once.
+    chosen by a hash of the id and number of tokens. Rows without a rate are taken once.
     """
     row, copies = unused_name(docs, "row_id"), unused_name(docs, "copies")
-    chance = F.shiftrightunsigned(F.xxhash64("row_id"), 11) / float(1 << 53)
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "tokens"), 11) / float(1 << 53)
     number = F.floor(F.col("rate") + chance).cast("int")
     other = stored(rates.select(F.col("row_id").alias(row), number.alias(copies)).where(F.col(copies) != 1), "copies")
     joined = with_row_ids(docs, row).join(other, row, "left")

@@ -6,6 +6,9 @@ DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from lexitrend.llm import (
     sentence_spans,
     sharding,
     simhash,
+    token_alignment,
     url_filter,
 )
 from lexitrend.llm.common import id_fold, stored, with_row_ids
@@ -131,6 +135,18 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document.
+
+    Their files lie in ``tokenizers_dir``, by default the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = Path(tokenizers_dir or os.environ["TOKENIZER_DIR"])
+    byte_level, pieces = (folder / "byte_bpe_50k.json").read_text("utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    docs = with_row_ids(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return token_alignment.link_strength(token_alignment.align(docs, byte_level, pieces))
+
+
 def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives for every hundredth vector, with some labels wrong on purpose.
 

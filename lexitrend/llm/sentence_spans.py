@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lexitrend.llm.common import stored, unused_name, with_row_ids
+from lexitrend.llm.common import ROW_ID, in_files, stored, unused_name, with_row_ids
 
 RUN = 3
 #: Fewer words than this are too common to tell a copied passage, so a run goes on until it has them.
@@ -115,7 +115,7 @@ def _hashed(docs: DataFrame) -> DataFrame:
             )
 
     return docs.select("row_id", F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row_id long, doc_id long, hash array<long>, again array<boolean>"
+        run, f"row_id {ROW_ID}, doc_id long, hash array<long>, again array<boolean>"
     )
 
 
@@ -142,13 +142,14 @@ def _cleaned(texts: pd.Series, runs: pd.Series) -> pd.Series:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs``, a stored table with ``doc_id`` and ``text``, with repeated passages cut from ``text``.
+    """``docs`` with ``doc_id`` and ``text``, with repeated passages cut from ``text``.
 
     Every row and column stays, and ``repeated_runs`` (a name with underscores
     added if it is taken) tells how many of the text's runs were repeats. A
     full copy of an earlier text keeps an empty text; null, empty and short
     texts stay as they are.
     """
+    docs = in_files(docs)
     row, count = unused_name(docs, "row_id"), unused_name(docs, "repeated_runs")
     found = repeated_runs(with_row_ids(docs.select("doc_id", "text")))
     found = stored(found.select(F.col("row_id").alias(row), F.col("runs").alias(count)), "repeated-runs")

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitrend.llm.common import stored, unused_name, with_row_ids, without_rows
+from lexitrend.llm.common import ROW_ID, in_files, join_common, only_rows, stored, with_row_ids
 from lexitrend.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -72,7 +72,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             )
 
     return docs.select("row_id", F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "row_id long, doc_id long, fingerprint long"
+        run, f"row_id {ROW_ID}, doc_id long, fingerprint long"
     )
 
 
@@ -150,8 +150,23 @@ def _links_by_midpoint(prints: DataFrame) -> DataFrame:
     return met.select(F.col("near")[0].alias("a"), F.explode("near").alias("b")).where("a <> b")
 
 
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``(row_id, doc_id, fingerprint)`` rows -> ``(fingerprint, n, first, component, component_id)`` for each fingerprint.
+
+    ``n`` counts its rows, and ``first`` tells the one with the smallest
+    ``doc_id``, nulls last.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    prints = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.min(rank).alias("first"))
+    prints = stored(prints, "distinct-fingerprints")
+    groups = connected_components(links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
+    named = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    least = named.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
+    return stored(named.join(least, "component").select(*named.columns, "component_id"), "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(row_id, doc_id, text)`` -> ``(row_id, doc_id, fingerprint, component_id)``, a row for each row.
+    """``(row_id, doc_id, text)`` -> ``(row_id, doc_id, fingerprint, component, component_id)``, a row for each row.
 
     ``component_id`` is the smallest ``doc_id`` that links of at most
     ``MAX_BITS`` differing bits reach, over any number of links, the row's own
@@ -160,23 +175,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     have fingerprint 0 and are linked like any other. Repeated rows stay.
     """
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
-    named = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(named.join(least, "component").select("fingerprint", "component", "component_id"), "fingerprint-groups")
-    return rows.join(named, "fingerprint").select("row_id", "doc_id", "fingerprint", "component", "component_id")
+    named = join_common(rows, _grouped(rows).drop("first"), "fingerprint", "n")
+    return named.select("row_id", "doc_id", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the smallest ``doc_id``, nulls last.
 
     Rows with the same id are told apart by their place in the table, so of
-    repeated rows one stays. ``docs`` is a stored table with any columns beside
-    ``doc_id`` and ``text``.
+    repeated rows one stays. ``docs`` has any columns beside ``doc_id`` and
+    ``text``.
     """
-    rows = near_duplicates(with_row_ids(docs.select("doc_id", "text")), shingle_words)
-    rows = rows.select("row_id", "component", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id").alias("rank"))
-    rows = stored(rows, "near-duplicate-rows")
-    first = rows.groupBy("component").agg(F.min("rank").alias("first"))
-    return without_rows(docs, rows.join(first, "component").where("rank <> first"))
+    docs = in_files(docs)
+    rows = stored(fingerprints(with_row_ids(docs.select("doc_id", "text")), shingle_words), "fingerprints")
+    first = _grouped(rows).groupBy("component").agg(F.min("first").alias("first"))
+    return only_rows(docs, first.select("first.row_id"))

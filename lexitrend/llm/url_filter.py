@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.llm.common import stored, unused_name, with_row_ids
+from lexitrend.llm.common import in_files, stored, unused_name, with_row_ids
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -109,7 +109,7 @@ def log_ratios(counts: DataFrame) -> DataFrame:
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``pages``, a stored table with ``url``, with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` added.
+    """``pages`` with ``url``, with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` added.
 
     ``verdict`` is the longest fitting rule's, else ``allow`` from the
     calibrated limit on. While rules fit URLs of one kind only, or none, there
@@ -118,6 +118,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     has under those names are replaced.
     """
     added = {"host", "path", "rule", "score", "verdict"}
+    pages = in_files(pages)
     rest = [c for c in pages.columns if c not in added]
     row = unused_name(pages, "row_id")
     host, path = host_and_path(F.col("url"))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from lexitrend.llm import simhash
-from lexitrend.llm.common import with_row_ids
+from lexitrend.llm.common import stored, with_row_ids
 from lexitrend.llm.components import connected_components
 
 
@@ -88,7 +88,7 @@ ODD_TEXTS = [
 
 def test_groups_take_nulls_and_repeats(spark):
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
-    found = simhash.near_duplicates(with_row_ids(docs)).collect()
+    found = simhash.near_duplicates(with_row_ids(stored(docs, "texts"))).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 2), (2, 2), (4, 2), (7, 7), (7, 7), (8, 8), (9, 8)]
 
 
