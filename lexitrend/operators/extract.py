@@ -4,10 +4,10 @@ Each extractor is stateless and row-local (no shuffle), so the same function
 serves a batch table and a stream. Rows keep ``file_name`` and ``line_no`` of
 their event, plus ``slot`` or ``hit`` where one event gives several rows.
 
-The watchlist extractors take the watchlist as a DataFrame ``(position,
-pattern)``. It is a parameter table that doesn't grow with the events; it is
-read once on the driver and compiled into the expression, so matching runs
-inside the scan's stage with no join or shuffle.
+The watchlist is a parameter table ``(position, pattern)`` that doesn't grow with
+the events. Streams get its patterns as a list, which is compiled into the
+expression. Batch jobs match each different actor name once instead
+(:func:`watchlist_mentions_by_name`).
 """
 
 from __future__ import annotations
@@ -159,6 +159,47 @@ def watchlist_mentions(
     return _keyed(rows, "hit")
 
 
+def matched_names(names: DataFrame, watchlist: DataFrame, exclude: str = EXCLUDED_NAME_PART) -> DataFrame:
+    """``(name)`` rows -> ``(name, entries)`` for each different name that holds a watchlist pattern.
+
+    ``entries`` are the positions of all patterns in it, in order. Each name is
+    cut into its pieces of the lengths that patterns have, and the pieces are
+    looked up among the patterns, so a longer list makes no more comparisons.
+    """
+    patterns = watchlist.where("pattern != ''").groupBy("pattern").agg(F.collect_set("position").alias("entries"))
+    lengths = [r[0] for r in patterns.select(F.length("pattern")).distinct().collect()]
+    if not lengths:
+        return names.select("name", F.array().cast("array<int>").alias("entries")).where("false")
+    usable = names.where((F.col("name") != "") & ~F.col("name").contains(exclude)).distinct()
+
+    def pieces(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length("name")), lambda at: F.substring("name", at, F.lit(length)))
+
+    cut = F.array_distinct(F.concat(*[pieces(n) for n in sorted(lengths)]))
+    found = usable.select("name", F.explode(cut).alias("pattern")).join(patterns, "pattern")
+    return found.groupBy("name").agg(F.array_sort(F.flatten(F.collect_list("entries"))).alias("entries"))
+
+
+def watchlist_mentions_by_name(
+    events: DataFrame, watchlist: DataFrame, exclude: str = EXCLUDED_NAME_PART, max_hits: int = MAX_HITS
+) -> DataFrame:
+    """The rows of :func:`watchlist_mentions` for a table of events, with each different name matched once."""
+    kept = events.where(F.col("mentions").isNotNull())
+    names = kept.select(F.explode(F.array("actor1_name", "actor2_name")).alias("name"))
+    matched = matched_names(names, watchlist, exclude)
+    of = lambda i: matched.select(F.col("name").alias(f"actor{i}_name"), F.col("entries").alias(f"entries{i}"))
+    both = kept.join(of(1), "actor1_name", "left").join(of(2), "actor2_name", "left")
+    none = F.array().cast("array<int>")
+    first, second = F.coalesce("entries1", none), F.coalesce("entries2", none)
+    walked = F.slice(F.array_sort(F.array_union(first, second)), 1, max_hits)
+    rows = both.withColumn("walked", walked).select(
+        *KEY_COLUMNS, "event_time", F.col("mentions").alias("weight"), "actor1_name", "actor2_name", first.alias("first"),
+        F.posexplode("walked").alias("pos", "entry"),
+    )
+    name = F.when(F.array_contains("first", F.col("entry")), F.col("actor1_name")).otherwise(F.col("actor2_name"))
+    return _keyed(rows.withColumn("key", name).withColumn("hit", (F.col("pos") + 1).cast("int")), "hit")
+
+
 def watchlist_exact(events: DataFrame, patterns: list[str]) -> DataFrame:
     """One weight-one row per actor name that equals a watchlist entry.
 

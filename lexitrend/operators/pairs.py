@@ -15,7 +15,8 @@ summed by a grouped aggregate with a map-side partial sum, so a common pair
 moves once per map task. For co-occurrence each line is first collapsed to its
 distinct words with their term frequencies (a sort of the line's tokens and a
 scan for run starts, all in the row), so a line of u distinct words yields about
-u*u/2 rows rather than one per pair of positions.
+u*u/2 rows rather than one per pair of positions. A long line's words are cut into
+blocks, and its pairs of blocks are spread over the tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Different words of a line that are paired with one another in one piece.
+BLOCK_WORDS = 1024
+# Log-likelihood ratio that chance exceeds once in a thousand times.
+MIN_RATIO = 10.83
+
 
 def _offset_pairs(tokens: Column, offset: int) -> Column:
     """Array of ``(word, other)`` for tokens ``offset`` positions apart."""
@@ -60,6 +66,18 @@ def skipgram_counts(
     )
 
 
+def skipgram_distances(rows: DataFrame, max_distance: int = 2, tokens_col: str = "tokens") -> DataFrame:
+    """``(word, neighbor, n, adjacent)``: pairs within ``max_distance``, and how many of them stand side by side."""
+
+    def at(distance: int) -> Column:
+        beside = F.lit(distance == 1)
+        return F.transform(_offset_pairs(F.col(tokens_col), distance), lambda p: F.struct(p["word"], p["other"], beside))
+
+    all_pairs = F.concat(*[at(d) for d in range(1, max_distance + 1)])
+    each = rows.select(F.inline_outer(all_pairs).alias("word", "neighbor", "beside")).where(F.col("neighbor").isNotNull())
+    return each.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("n"), F.count_if("beside").alias("adjacent"))
+
+
 def bigram_counts(rows: DataFrame, other_name: str = "next_word", tokens_col: str = "tokens") -> DataFrame:
     """Counts of adjacent ordered pairs."""
     return skipgram_counts(rows, 1, other_name, tokens_col)
@@ -114,6 +132,27 @@ def cooccurrence_contributions(
     return pairs.select(*keep, "word", F.col("b.word").alias("neighbor"), c.alias("c")).where(F.col("c") > 0)
 
 
+def _block_pairs(rows: DataFrame, tokens_col: str) -> DataFrame:
+    """``(same, left, right)``: each line's words in blocks, each block with itself and the ones after it.
+
+    The pairs of blocks are dealt out by the other columns of ``rows``, which
+    name the line, and the numbers of the blocks, so a long line keeps many
+    tasks busy. Without other columns they stay where they are.
+    """
+    keys = [c for c in rows.columns if c != tokens_col]
+    tf = term_frequencies(rows, tokens_col, tuple(keys))
+    numbers = F.sequence(F.lit(0), F.floor((F.size("tf") - 1) / BLOCK_WORDS).cast("int"))
+    blocks = F.transform(numbers, lambda i: F.slice("tf", i * BLOCK_WORDS + 1, BLOCK_WORDS))
+    left = tf.select(*keys, F.when(F.size("tf") > 0, blocks).alias("blocks"))
+    left = left.select(*keys, "blocks", F.posexplode_outer("blocks").alias("i", "left"))
+    later = F.slice("blocks", F.col("i") + 1, F.size("blocks"))
+    both = left.select(*keys, "i", "left", F.posexplode_outer(later).alias("j", "right")).where(F.col("right").isNotNull())
+    if keys:
+        # a fixed number, as Spark would put these few bytes, and all their pairs, into one task
+        both = both.repartition(int(both.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "i", "j")
+    return both.select((F.col("j") == 0).alias("same"), "left", "right")
+
+
 def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Same-line co-occurrence counts ``(word, neighbor, n)`` with ``n > 0``.
 
@@ -121,10 +160,9 @@ def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens") -> DataFram
     it. Both directions of a pair are summed in one row and told apart after
     the shuffle.
     """
-    tf = term_frequencies(rows, tokens_col)
-    anchors = tf.select("tf", F.posexplode_outer("tf").alias("at", "a"))
-    later = F.slice("tf", F.col("at") + 1, F.size("tf"))
-    both = anchors.select("a", F.explode_outer(later).alias("b")).where(F.col("b").isNotNull())
+    anchors = _block_pairs(rows, tokens_col).select("same", "right", F.posexplode("left").alias("at", "a"))
+    later = F.when(F.col("same"), F.slice("right", F.col("at") + 1, F.size("right"))).otherwise(F.col("right"))
+    both = anchors.select("a", F.explode(later).alias("b"))
     same = (F.col("a.word") == F.col("b.word")).cast("int")
     sums = both.groupBy(F.col("a.word").alias("a"), F.col("b.word").alias("b")).agg(
         F.sum(F.col("b.tf") - same).alias("ab"), F.sum(F.col("a.tf") - same).alias("ba")
@@ -132,3 +170,26 @@ def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens") -> DataFram
     way = lambda word, neighbor, n: F.struct(F.col(word).alias("word"), F.col(neighbor).alias("neighbor"), n.alias("n"))
     back = F.when(F.col("a") != F.col("b"), F.col("ba")).otherwise(0).cast("bigint")
     return sums.select(F.inline(F.array(way("a", "b", F.col("ab").cast("bigint")), way("b", "a", back)))).where("n > 0")
+
+
+def log_likelihood_ratio(n: Column, row: Column, column: Column, total: Column) -> Column:
+    """How far a pair's count ``n`` is from chance, given the totals of its row, its column and the table."""
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    n, row, column, total = (c.cast("double") for c in (n, row, column, total))
+    return 2 * (
+        part(n, row * column / total)
+        + part(row - n, row * (total - column) / total)
+        + part(column - n, (total - row) * column / total)
+        + part(total - row - column + n, (total - row) * (total - column) / total)
+    )
+
+
+def collocations(bigrams: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """``(word, next_word, n)`` counts -> the pairs that are more common than chance, with their ratio ``g2``."""
+    firsts = bigrams.groupBy("word").agg(F.sum("n").alias("r"))
+    seconds = bigrams.groupBy("next_word").agg(F.sum("n").alias("c"))
+    total = F.lit(bigrams.agg(F.sum("n")).first()[0] or 0)
+    scored = bigrams.join(firsts, "word").join(seconds, "next_word")
+    more = F.col("n").cast("decimal(38,0)") * total > F.col("r").cast("decimal(38,0)") * F.col("c")
+    ratio = log_likelihood_ratio(F.col("n"), F.col("r"), F.col("c"), total)
+    return scored.where(more).select("word", "next_word", "n", ratio.alias("g2")).where(F.col("g2") > min_ratio)

@@ -3,8 +3,8 @@
 Each public function takes ``(spark, tables_dir)``: it reads the landed event
 lines (``event_lines``), and where needed the file list (``event_drops``)
 and the ``watchlist``, from that folder, and returns the job's result. Jobs
-that write a report or table also write it under the session's shared folder
-(see :mod:`lexitrend.session`).
+that write a report or table also replace it at a fixed path (see
+:mod:`lexitrend.sources.publish`).
 
 The weekly reports follow one plan: parse -> extract ``(event_time, key,
 weight)`` -> per-week totals (one shuffle with a map-side partial sum) ->
@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from lexitrend import session
 from lexitrend.functions import event_fields as ef
 from lexitrend.operators import approx, extract, parse, reports, weekly
-from lexitrend.sources import corpus
 from lexitrend.sources import events as event_sources
-from lexitrend.sources import sinks
+from lexitrend.sources import publish, sinks
 from lexitrend.sources.tables import read_table
 
 TOP5 = reports.TOP5
@@ -40,22 +39,24 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_sources.read_event_files(spark, f"{tables_dir.rstrip('/')}/event_lines.parquet")
 
 
-def _events(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    """Typed rows of the valid lines.
-
-    ``spread`` hash-spreads the parsed rows over the cores when the scan
-    yields fewer tasks; the watchlist walk is the one per-row step heavy
-    enough to pay for that shuffle. Parsing first keeps the validity filter
-    on parsed columns, so lines are not parsed twice.
-    """
-    events = parse.valid_events(_lines(spark, tables_dir))
-    return corpus.spread(events, "file_name", "line_no") if spread else events
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the valid lines."""
+    return parse.valid_events(_lines(spark, tables_dir))
 
 
 def _patterns(spark: SparkSession, tables_dir: str) -> list[str]:
     return extract.watchlist_patterns(read_table(spark, tables_dir, "watchlist"))
 
 
+def _publish_table(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` as a Parquet table and return them.
+
+    They are not read back from the table, which the next run moves away.
+    """
+    publish.replace(spark, publish.path_of(spark, name, tables_dir), rows.write.parquet)
+    return rows
+
+
 # ---------------------------------------------------------------- sources and parsing
 
 
@@ -70,9 +71,8 @@ def parse_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that cannot be parsed, written to a quarantine folder and returned from it."""
-    rejects = parse.rejected_lines(_lines(spark, tables_dir))
-    return sinks.write_table(rejects, session.run_dir(spark, "event_line_rejects") + "/quarantine")
+    """Lines that cannot be parsed, also put in a quarantine folder."""
+    return _publish_table(spark, tables_dir, "event_line_rejects", parse.rejected_lines(_lines(spark, tables_dir)))
 
 
 def event_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def event_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines landed as a typed event table; a rerun replaces it."""
-    return sinks.write_table(_events(spark, tables_dir), session.run_dir(spark, "write_typed_events") + "/events")
+    return _publish_table(spark, tables_dir, "write_typed_events", _events(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- keyed rows
@@ -95,7 +95,7 @@ def violent_place_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist substring hits in actor names, at most two per event, weighted by mentions."""
-    return extract.watchlist_mentions(_events(spark, tables_dir, spread=True), _patterns(spark, tables_dir))
+    return extract.watchlist_mentions_by_name(_events(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
 
 
 def state_actor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +166,7 @@ def weekly_peak_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _leader_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = extract.watchlist_mentions(_events(spark, tables_dir, spread=True), _patterns(spark, tables_dir))
-    return weekly.window_totals(hits)
+    return weekly.window_totals(watchlist_mentions(spark, tables_dir))
 
 
 def weekly_leader_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,11 +207,10 @@ def weekly_place_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- written reports
 
 
-def _report(spark: SparkSession, name: str, ranked: DataFrame) -> DataFrame:
-    """Store the ranked rows, write the one-file text report from them, return them."""
-    folder = session.run_dir(spark, name)
-    stored = sinks.write_table(ranked, folder + "/rows")
-    sinks.write_window_report(stored, folder + "/report")
+def _report(spark: SparkSession, tables_dir: str, name: str, ranked: DataFrame) -> DataFrame:
+    """Store the ranked rows, publish the one-file text report made from them, return them."""
+    stored = sinks.write_table(ranked, session.run_dir(spark, name))
+    publish.replace(spark, publish.path_of(spark, name, tables_dir), lambda new: sinks.write_window_report(stored, new))
     return stored
 
 
@@ -224,7 +222,7 @@ def top_keys_report(
     k: int = TOP5,
 ) -> DataFrame:
     """Weekly top-k of any extractor's keys, stored and written as a report."""
-    return _report(spark, name, reports.weekly_top_keys(_events(spark, tables_dir), extractor, k))
+    return _report(spark, tables_dir, name, reports.weekly_top_keys(_events(spark, tables_dir), extractor, k))
 
 
 def weekly_state_actor_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,25 +269,29 @@ violence_hotspots = reports.violence_hotspots
 
 def weekly_trending_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly report of the most-mentioned watchlist actors above five percent."""
-    return _report(spark, "weekly_trending_leaders", trending_leaders(_leader_totals(spark, tables_dir)))
+    return _report(spark, tables_dir, "weekly_trending_leaders", trending_leaders(_leader_totals(spark, tables_dir)))
 
 
 def weekly_violence_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly report of places dominating coverage of violent events."""
-    return _report(spark, "weekly_violence_hotspots", violence_hotspots(_place_totals(spark, tables_dir)))
+    return _report(spark, tables_dir, "weekly_violence_hotspots", violence_hotspots(_place_totals(spark, tables_dir)))
 
 
-def weekly_digest(spark: SparkSession, text_dir: str) -> DataFrame:
+def weekly_digest(spark: SparkSession, text_dir: str, output: str | None = None) -> DataFrame:
     """The weekly top fives of countries, event codes and actors from a folder of raw text files.
 
-    Each report is also written as one text file with a line for each week.
+    Each report is also published as one text file with a line for each week, in
+    a folder of its own in ``output``; the default is the job's fixed path.
     """
     session.pin_utc(spark)
-    folder = session.run_dir(spark, "weekly_digest")
     events = parse.valid_events(event_sources.read_event_text(spark, text_dir))
-    stored = sinks.write_table(reports.weekly_digest(events), folder + "/rows")
-    for report in ("country", "event_code", "state_actor", "violent_actor"):
-        sinks.write_window_report(stored.where(F.col("report") == report), f"{folder}/{report}")
+    stored = sinks.write_table(reports.weekly_digest(events), session.run_dir(spark, "weekly_digest"))
+
+    def write(new: str) -> None:
+        for report in ("country", "event_code", "state_actor", "violent_actor"):
+            sinks.write_window_report(stored.where(F.col("report") == report), f"{new}/{report}")
+
+    publish.replace(spark, output or publish.path_of(spark, "weekly_digest", text_dir), write)
     return stored
 
 

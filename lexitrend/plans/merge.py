@@ -1,36 +1,20 @@
 """Keep a stored table of weekly violent-place totals current, file by file.
 
-Each run merges only the event files listed in the drops table that no
-earlier run merged, whatever their grouping into runs, so after all files are
-merged the stored table equals a full recompute.
-
-Store layout under ``store``:
-
-* ``attempts/<version>-<id>/totals``: the full totals after that run;
-* ``attempts/<version>-<id>/ledger``: every file merged so far, with the
-  version that merged it;
-* ``commits/version=<version>``: a one-row marker naming the attempt folder.
-
-A run writes a new attempt folder, then its commit marker last. Readers take
-the highest committed version, so a run that fails part-way leaves the stored
-table as it was, and its attempt folder is never read. Runs of one store are
-meant to be made by one writer at a time.
+Each run merges only the event files listed in the drops table that no earlier
+run merged, whatever their grouping into runs, so after all files are merged the
+stored table equals a full recompute. A run reads only the lines of new files
+and rewrites only the weeks they touch (see :mod:`lexitrend.sources.week_store`).
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexitrend import session
 from lexitrend.operators import extract, parse, weekly
-from lexitrend.sources import events as event_sources
-from lexitrend.sources.tables import read_table
+from lexitrend.sources import sinks, week_store
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -41,89 +25,36 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("version", T.LongType())])
-COMMIT_SCHEMA = T.StructType([T.StructField("attempt", T.StringType())])
-# Commit markers as read back: the version comes from the marker's folder name.
-COMMITS_READ_SCHEMA = T.StructType(
-    [T.StructField("attempt", T.StringType()), T.StructField("version", T.LongType())]
-)
-WEEK_KEY = ["window_start", "window_end", "key"]
-
-
-def _latest_commit(spark: SparkSession, store: str) -> tuple[int, str | None]:
-    """``(version, attempt folder)`` of the newest committed run, or ``(0, None)``."""
-    try:
-        commits = spark.read.schema(COMMITS_READ_SCHEMA).json(f"{store}/commits")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None
-    newest = commits.orderBy(F.col("version").desc()).limit(1).collect()
-    if not newest:
-        return 0, None
-    return int(newest[0].version), newest[0].attempt
 
 
 def stored_totals(spark: SparkSession, store: str) -> DataFrame:
     """The committed totals of a store; empty before its first run."""
-    _, attempt = _latest_commit(spark, store)
-    if attempt is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{attempt}/totals")
+    return week_store.read(spark, store, TOTALS_SCHEMA)
 
 
-def merged_files(spark: SparkSession, store: str) -> DataFrame:
-    """Files merged so far, with the version that merged each."""
-    _, attempt = _latest_commit(spark, store)
-    if attempt is None:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{attempt}/ledger")
+def touched_weeks(totals: DataFrame) -> list[str]:
+    """The weeks that ``totals`` has rows of: a few for each run, however many rows there are."""
+    return [row.week for row in totals.select(week_store.week_name().alias("week")).distinct().collect()]
 
 
-def merge_totals(old: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add the delta's totals and counts to the old ones, key by key.
+def merge_new_drops(spark: SparkSession, lines: DataFrame, drops: DataFrame, store: str) -> DataFrame:
+    """Run once: merge every listed file not merged before, commit, return the stored totals.
 
-    Rows of weeks and places the delta does not touch are kept as they are;
-    touched rows are updated and new ones inserted.
+    ``lines`` is best partitioned by ``file_name``: only the folders of new
+    files are read then.
     """
-    joined = old.alias("o").join(delta.alias("d"), WEEK_KEY, "full_outer")
-    return joined.select(
-        *WEEK_KEY,
-        (F.coalesce(F.col("o.total"), F.lit(0)) + F.coalesce(F.col("d.total"), F.lit(0))).alias("total"),
-        (F.coalesce(F.col("o.n"), F.lit(0)) + F.coalesce(F.col("d.n"), F.lit(0))).alias("n"),
-    )
-
-
-def merge_new_drops(spark: SparkSession, lines: DataFrame, drops: DataFrame, store: str) -> DataFrame:
-    """Run once: merge every listed file not merged before, commit, return the stored totals."""
     session.pin_utc(spark)
-    version, _ = _latest_commit(spark, store)
-    done = merged_files(spark, store)
-    new_files = drops.select("file_name").distinct().join(done.select("file_name"), "file_name", "left_anti")
-    if new_files.isEmpty():
+    done = week_store.merged_files(spark, store)
+    new_files = drops.select("file_name").distinct().join(done, "file_name", "left_anti")
+    names = [row.file_name for row in new_files.collect()]
+    if not names:
         return stored_totals(spark, store)
 
-    new_lines = lines.join(new_files, "file_name", "left_semi")
+    new_lines = lines.where(F.col("file_name").isin(names))
     delta = weekly.window_totals(extract.violent_places(parse.valid_events(new_lines)))
-    merged = merge_totals(stored_totals(spark, store), delta)
-
-    nxt = version + 1
-    attempt = f"{store}/attempts/{nxt:08d}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
-    ledger = done.unionByName(new_files.withColumn("version", F.lit(nxt).cast("long")))
-    ledger.write.mode("errorifexists").parquet(f"{attempt}/ledger")
-    marker = spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1)
-    marker.write.mode("errorifexists").json(f"{store}/commits/version={nxt}")
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{attempt}/totals")
-
-
-def merge_drops_into_weekly_place_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One merge run over the files listed for these tables; reruns merge nothing twice.
-
-    The store lives under the session's shared folder, one per tables folder.
-    """
-    lines = event_sources.read_event_files(spark, f"{tables_dir.rstrip('/')}/event_lines.parquet")
-    drops = read_table(spark, tables_dir, "event_drops")
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    store = session.job_dir(spark, f"merge_drops_into_weekly_place_totals/{digest}")
-    return merge_new_drops(spark, lines, drops, store)
+    delta = sinks.write_table(delta, session.run_dir(spark, "new-place-totals"))
+    weeks = touched_weeks(delta)
+    both = week_store.read(spark, store, TOTALS_SCHEMA, weeks).unionByName(delta)
+    merged = both.groupBy("window_start", "window_end", "key").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    week_store.replace_weeks(spark, store, weeks, merged, spark.createDataFrame([(n,) for n in names], week_store.FILES_SCHEMA))
+    return stored_totals(spark, store)

@@ -2,21 +2,23 @@
 
 Each public function takes ``(spark, tables_dir)``, reads the corpus tables
 there (``text_lines`` or ``documents``) and returns the job's result; jobs
-whose output is a written file also write it under the session's shared
-folder (see :mod:`lexitrend.session`). The ``*_SQL`` constants state the same
+whose output is a written file also replace it at a fixed path (see
+:mod:`lexitrend.sources.publish`). The ``*_SQL`` constants state the same
 results in DuckDB SQL over views named like the tables; the tests compare the
 jobs with them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitrend import session
 from lexitrend.functions import tokens as tok
 from lexitrend.operators import approx, neighbors, pairs
-from lexitrend.sources import corpus, sinks
+from lexitrend.sources import corpus, publish, sinks
 from lexitrend.sources.tables import read_table
 
 # Default ranking sizes and distances of the text jobs.
@@ -27,23 +29,35 @@ WITHIN_DISTANCE = 2
 
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.spread(read_table(spark, tables_dir, "text_lines"), "book_id", "line_no")
+    return read_table(spark, tables_dir, "text_lines")
 
 
 def _document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents")
-    return corpus.spread(corpus.document_lines(docs), "doc_id", "line_no")
+    return corpus.document_lines(read_table(spark, tables_dir, "documents"))
 
 
 def _tokens(lines: DataFrame, mode: str = "punct") -> DataFrame:
-    return lines.select(tok.tokens(F.col("line"), mode).alias("tokens"))
+    """Each line's tokens, with the columns that name the line."""
+    return lines.select(*[c for c in lines.columns if c != "line"], tok.tokens(F.col("line"), mode).alias("tokens"))
+
 
+def _spread_tokens(lines: DataFrame, mode: str = "punct") -> DataFrame:
+    """The tokens of lines that are spread over the tasks first."""
+    return _tokens(corpus.spread(lines, *[c for c in lines.columns if c != "line"]), mode)
 
-def _write_ranked(spark: SparkSession, name: str, ranked: DataFrame) -> DataFrame:
-    """Store ranked rows, write them as one text record per word, return the stored rows."""
-    folder = session.run_dir(spark, name)
-    stored = sinks.write_table(ranked, folder + "/rows")
-    sinks.write_ranked_lists(stored, folder + "/text")
+
+def _write_ranked(spark: SparkSession, tables_dir: str, name: str, ranked: DataFrame) -> DataFrame:
+    """Store ranked rows, publish them as one text record per word, return the stored rows."""
+    stored = sinks.write_table(ranked, session.run_dir(spark, name))
+    publish.replace(spark, publish.path_of(spark, name, tables_dir), lambda new: sinks.write_ranked_lists(stored, new))
+    return stored
+
+
+def _write_lists(spark: SparkSession, tables_dir: str, name: str, lists: DataFrame, fmt: str) -> DataFrame:
+    """Store neighbour lists, publish them as one record per word, return the stored lists."""
+    stored = sinks.write_table(lists, session.run_dir(spark, name))
+    path = publish.path_of(spark, name, tables_dir)
+    publish.replace(spark, path, lambda new: sinks.write_neighbor_lists(stored, new, fmt))
     return stored
 
 
@@ -77,22 +91,28 @@ def cooccurrence_counts_alpha(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent ordered word pairs."""
-    return pairs.bigram_counts(_tokens(_text_lines(spark, tables_dir)))
+    return pairs.bigram_counts(_spread_tokens(_text_lines(spark, tables_dir)))
 
 
 def bigram_counts_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent ordered word pairs with words reduced to a-z."""
-    return pairs.bigram_counts(_tokens(_text_lines(spark, tables_dir), "alpha"))
+    return pairs.bigram_counts(_spread_tokens(_text_lines(spark, tables_dir), "alpha"))
 
 
 def skipgram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of ordered pairs whose second word is one or two positions later."""
-    return pairs.skipgram_counts(_tokens(_text_lines(spark, tables_dir)), 2)
+    return pairs.skipgram_counts(_spread_tokens(_text_lines(spark, tables_dir)), 2)
 
 
 def skipgram_counts_distance3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of ordered pairs whose second word is one to three positions later."""
-    return pairs.skipgram_counts(_tokens(_text_lines(spark, tables_dir)), 3)
+    return pairs.skipgram_counts(_spread_tokens(_text_lines(spark, tables_dir)), 3)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that stand next to each other far more often than chance, with their log-likelihood ratio."""
+    bigrams = pairs.bigram_counts(_spread_tokens(_text_lines(spark, tables_dir)))
+    return pairs.collocations(sinks.write_table(bigrams, session.run_dir(spark, "bigrams")))
 
 
 # ---------------------------------------------------------------- rankings
@@ -103,14 +123,14 @@ def _top_cooccurring(lines: DataFrame, k: int, mode: str = "punct") -> DataFrame
 
 
 def _top_following(lines: DataFrame, k: int, distance: int, mode: str = "punct") -> DataFrame:
-    counts = pairs.skipgram_counts(_tokens(lines, mode), distance, "neighbor")
+    counts = pairs.skipgram_counts(_spread_tokens(lines, mode), distance, "neighbor")
     return neighbors.top_neighbors(counts, k, "neighbor")
 
 
 def top_cooccurring_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's three most frequent same-line neighbours, also written per word."""
     ranked = _top_cooccurring(_text_lines(spark, tables_dir), TOP_COOCCURRING_K)
-    return _write_ranked(spark, "top_cooccurring_words", ranked)
+    return _write_ranked(spark, tables_dir, "top_cooccurring_words", ranked)
 
 
 def top_cooccurring_words_k10(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +141,7 @@ def top_cooccurring_words_k10(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's ten most frequent next words, also written per word."""
     ranked = _top_following(_text_lines(spark, tables_dir), TOP_NEXT_K, 1)
-    return _write_ranked(spark, "top_next_words", ranked)
+    return _write_ranked(spark, tables_dir, "top_next_words", ranked)
 
 
 def top_next_words_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +152,7 @@ def top_next_words_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words_within_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's ten most frequent followers within two positions, also written."""
     ranked = _top_following(_text_lines(spark, tables_dir), TOP_WITHIN_DISTANCE_K, WITHIN_DISTANCE)
-    return _write_ranked(spark, "top_words_within_distance", ranked)
+    return _write_ranked(spark, tables_dir, "top_words_within_distance", ranked)
 
 
 def top_words_within_distance3(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,20 +166,41 @@ def top_words_within_distance3(spark: SparkSession, tables_dir: str) -> DataFram
 def word_cooccurrence_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word with its full ordered list of same-line neighbours, written per word."""
     counts = pairs.cooccurrence_counts(_tokens(_text_lines(spark, tables_dir)))
-    lists = neighbors.neighbor_lists(counts, "neighbor")
-    path = session.run_dir(spark, "word_cooccurrence_lists")
-    stored = sinks.write_table(lists, path + "/rows")
-    sinks.write_neighbor_lists(stored, path + "/text", "text")
-    return stored
+    return _write_lists(spark, tables_dir, "word_cooccurrence_lists", neighbors.neighbor_lists(counts), "text")
 
 
 def write_neighbor_lists_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each word's ten most frequent next words, written as JSON per word and read back."""
+    """Each word's ten most frequent next words, published as a JSON record per word."""
     ranked = _top_following(_text_lines(spark, tables_dir), TOP_NEXT_K, 1)
-    lists = neighbors.neighbor_lists(ranked, "neighbor")
-    path = session.run_dir(spark, "write_neighbor_lists_json")
-    sinks.write_neighbor_lists(lists, path, "json")
-    return spark.read.schema(lists.schema).json(path)
+    return _write_lists(spark, tables_dir, "write_neighbor_lists_json", neighbors.neighbor_lists(ranked), "json")
+
+
+def word_report(spark: SparkSession, text_dir: str, output: str | None = None) -> DataFrame:
+    """Each word's top same-line, next and nearby words in a folder of plain text books, by ``relation``.
+
+    The files are read once. Each relation is also published as one text record
+    per word, in word order, in a folder of its own in ``output``; the default is
+    the job's fixed path.
+    """
+    tokens = _tokens(corpus.read_corpus(spark, text_dir)).where(F.size("tokens") > 0)
+    numbered = tokens.select(F.monotonically_increasing_id().alias("line_id"), "tokens")
+    lines = sinks.write_table(numbered, session.run_dir(spark, "book-tokens"))
+    near = pairs.skipgram_distances(lines, WITHIN_DISTANCE)
+    counts = {
+        "same_line": (pairs.cooccurrence_counts(lines), TOP_COOCCURRING_K),
+        "next": (near.where("adjacent > 0").select("word", "neighbor", F.col("adjacent").alias("n")), TOP_NEXT_K),
+        "near": (near.select("word", "neighbor", "n"), TOP_WITHIN_DISTANCE_K),
+    }
+    ranked = [neighbors.top_neighbors(n, k, "neighbor").withColumn("relation", F.lit(r)) for r, (n, k) in counts.items()]
+    columns = ["relation", "word", "rank", "neighbor", "n"]
+    stored = sinks.write_table(reduce(DataFrame.unionByName, ranked).select(*columns), session.run_dir(spark, "word_report"))
+
+    def write(new: str) -> None:
+        for relation in counts:
+            sinks.write_ranked_lists(stored.where(F.col("relation") == relation), f"{new}/{relation}")
+
+    publish.replace(spark, output or publish.path_of(spark, "word_report", text_dir), write)
+    return stored
 
 
 # ---------------------------------------------------------------- documents
@@ -269,6 +310,18 @@ DOCUMENT_TOP_COOCCURRING_WORDS_SQL = _ranked_sql(_cooccurrence_sql(source="docum
 DOCUMENT_TOP_WORDS_WITHIN_DISTANCE_SQL = _ranked_sql(_skipgram_sql(2, "follower", source="documents"), "follower", 10)
 
 
+WORD_COLLOCATIONS_SQL = f"""
+WITH p AS ({BIGRAM_COUNTS_SQL}),
+m AS (SELECT word, next_word, n, sum(n) OVER (PARTITION BY word)::DOUBLE AS r, sum(n) OVER (PARTITION BY next_word)::DOUBLE AS c,
+        sum(n) OVER ()::DOUBLE AS t FROM p),
+e AS (SELECT word, next_word, n, n * t > r * c AS more, unnest([
+        {{'o': n::DOUBLE, 'e': r * c / t}}, {{'o': r - n, 'e': r * (t - c) / t}},
+        {{'o': c - n, 'e': (t - r) * c / t}}, {{'o': t - r - c + n, 'e': (t - r) * (t - c) / t}}]) AS x FROM m)
+SELECT word, next_word, n, 2 * sum(CASE WHEN x.o > 0 THEN x.o * ln(x.o / x.e) ELSE 0 END) AS g2
+FROM e WHERE more GROUP BY ALL HAVING g2 > 10.83
+"""
+
+
 def _lists_sql(pairs_sql: str, other: str) -> str:
     return f"""
     SELECT word, list(struct_pack(neighbor := {other}, n := n) ORDER BY n DESC, {other}) AS neighbors

@@ -11,10 +11,10 @@ not yet committed.
 * :func:`start_distinct_events` appends each different line of raw text files
   once, however often later files repeat it.
 * :func:`start_weekly_totals` keeps running ``(week, key)`` totals in state
-  with no watermark, so rows for old weeks that arrive late still count, and
-  replaces a totals table with the full updated totals after every trigger.
-* :func:`start_weekly_report` does the same and, after every trigger, ranks
-  the totals and replaces the ranked table and the one-file text report.
+  with no watermark, so rows for old weeks that arrive late still count. Each
+  trigger replaces the weeks that it touches in a stored table.
+* :func:`start_weekly_report` does the same, ranks those weeks and replaces the
+  one-file text report.
 * :func:`start_chained_top_k` is for unbounded input: a watermark closes
   weeks, each closed week's top keys are emitted once (append mode) and rows
   for weeks already closed are dropped.
@@ -31,14 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexitrend import session
 from lexitrend.functions import weeks
 from lexitrend.operators import parse, weekly
-from lexitrend.sources import sinks
+from lexitrend.plans import merge
+from lexitrend.sources import publish, sinks, week_store
 from lexitrend.sources.events import text_lines
 from lexitrend.sources.tables import EVENT_LINE_SCHEMA
 
 Extractor = Callable[[DataFrame], DataFrame]
 Ranker = Callable[[DataFrame], DataFrame]
+RANKED_SCHEMA = "window_start timestamp, window_end timestamp, rank int, key string, total long"
 
 
 def event_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,7 +60,8 @@ def stream_events(spark: SparkSession, landing: str, max_files_per_trigger: int
 def stream_window_totals(keyed: DataFrame) -> DataFrame:
     """Running (week, key) totals of a keyed stream; no watermark, so no row is ever late.
 
-    Run it in ``complete`` output mode: the state keeps one row per (week, key).
+    Run it in ``update`` mode to get the totals that changed, or in ``complete``
+    mode to get all. The state keeps one row per (week, key).
     """
     return weekly.window_totals(keyed)
 
@@ -150,34 +154,49 @@ def start_distinct_events(
     return _trigger(writer, available_now, interval).start()
 
 
-def _running_totals(stream: DataFrame, extractor: Extractor) -> DataFrame:
-    return stream_window_totals(extractor(parse.valid_events(stream)))
+def _changed_totals(
+    spark: SparkSession, landing: str, extractor: Extractor, max_files_per_trigger: int | None
+) -> DataFrame:
+    lines = event_line_stream(spark, landing, max_files_per_trigger)
+    return stream_window_totals(extractor(parse.valid_events(lines)))
+
+
+def store_changes(changed: DataFrame, store: str) -> list[str]:
+    """Put changed ``(week, key)`` totals into a store by week; returns the weeks that they touch.
+
+    The totals are those of all rows so far, so a batch that Spark repeats after
+    a failure changes nothing more.
+    """
+    spark = changed.sparkSession
+    changed = sinks.write_table(changed, session.run_dir(spark, "changed-totals"))
+    weeks = merge.touched_weeks(changed)
+    if weeks:
+        known = week_store.read(spark, store, merge.TOTALS_SCHEMA, weeks)
+        others = known.join(changed.select("window_start", "key"), ["window_start", "key"], "left_anti")
+        week_store.replace_weeks(spark, store, weeks, others.select(*changed.columns).unionByName(changed))
+    return weeks
 
 
 def start_weekly_totals(
     spark: SparkSession,
     landing: str,
     extractor: Extractor,
-    output: str,
+    store: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep running weekly totals and replace ``output`` with all of them after each trigger.
+    """Keep running weekly totals in ``store``; each trigger rewrites only the weeks that it touches.
 
-    The state holds one row per (week, key). A replayed batch rewrites the
-    same complete totals, so the table is never double-counted.
+    Read them with :func:`lexitrend.plans.merge.stored_totals`. The state holds
+    one row per (week, key).
     """
-    totals = _running_totals(event_line_stream(spark, landing, max_files_per_trigger), extractor)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
     writer = (
-        totals.writeStream.outputMode("complete")
+        _changed_totals(spark, landing, extractor, max_files_per_trigger)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: store_changes(batch, store) and None)
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -193,69 +212,45 @@ def start_weekly_report(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep running weekly totals; after each trigger rank them and replace the report.
+    """Keep running weekly totals; after each trigger rank the touched weeks and replace the report.
 
-    ``ranker`` maps complete totals to ranked rows ``(window_start,
-    window_end, rank, key, total)``. Ranked rows go to ``output/rows`` and the
-    text report, one line per week, to ``output/report``.
+    ``ranker`` maps the complete totals of some weeks to ranked rows
+    ``(window_start, window_end, rank, key, total)``. Totals and ranked rows are
+    stored by week in ``output/totals`` and ``output/ranked`` (see
+    :func:`ranked_weeks`). The text report, one line per week, is at
+    ``output/report``.
     """
-    totals = _running_totals(event_line_stream(spark, landing, max_files_per_trigger), extractor)
     base = output.rstrip("/")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = sinks.write_table(ranker(batch), f"{base}/rows")
-        sinks.write_window_report(ranked, f"{base}/report")
+    def publish_report(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        weeks = store_changes(batch, f"{base}/totals")
+        if weeks or not week_store.version(own, f"{base}/ranked"):
+            totals = week_store.read(own, f"{base}/totals", merge.TOTALS_SCHEMA, weeks)
+            week_store.replace_weeks(own, f"{base}/ranked", weeks, ranker(totals))
+        publish.replace(own, f"{base}/report", lambda new: sinks.write_window_report(ranked_weeks(own, base), new))
 
     writer = (
-        totals.writeStream.outputMode("complete")
+        _changed_totals(spark, landing, extractor, max_files_per_trigger)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(publish_report)
     )
     return _trigger(writer, available_now, interval).start()
 
 
-CHAINED_SALTS = 16
-
-
-def _top_entries(entries, k: int):
-    """The k entries with the largest total, ties by key: sorted ``(-total, key)`` structs."""
-    return F.slice(F.array_sort(entries), 1, k)
+def ranked_weeks(spark: SparkSession, output: str) -> DataFrame:
+    """The ranked rows of a report that :func:`start_weekly_report` keeps in ``output``."""
+    return week_store.read(spark, f"{output.rstrip('/')}/ranked", RANKED_SCHEMA)
 
 
-def chained_top_k(
-    keyed: DataFrame, k: int, watermark: str, duration: str = weeks.WEEK, salts: int = CHAINED_SALTS
-) -> DataFrame:
-    """Chained event-time windows: per (week, key) totals, then each week's top k.
+def closed_week_totals(keyed: DataFrame, watermark: str, duration: str = weeks.WEEK) -> DataFrame:
+    """Totals of a keyed stream for weeks that the watermark has passed, each week once.
 
-    The first aggregate emits a week's totals once the watermark passes its
-    end. Each later stage re-windows its input by the window it carries, so
-    every row stays in its week. The second stage keeps the top k per week
-    and salt bucket (a hash of the key), so no task gathers all keys of a hot
-    week; the third merges the at most ``salts * k`` survivors of each week.
+    Run it in ``append`` mode: a week's keys all come in the batch that closes
+    it, and rows for closed weeks are dropped.
     """
-    totals = (
-        keyed.withWatermark("event_time", watermark)
-        .groupBy(weeks.week(F.col("event_time"), duration).alias("w"), "key")
-        .agg(F.sum("weight").cast("bigint").alias("total"))
-    )
-    entry = F.struct((-F.col("total")).alias("neg_total"), F.col("key"))
-    partial = totals.groupBy(
-        F.window(F.col("w"), duration).alias("w2"), F.pmod(F.xxhash64("key"), F.lit(salts)).alias("salt")
-    ).agg(_top_entries(F.collect_list(entry), k).alias("top"))
-    ranked = partial.groupBy(F.window(F.col("w2"), duration).alias("week")).agg(
-        _top_entries(F.flatten(F.collect_list("top")), k).alias("top")
-    )
-    return ranked.select(
-        F.col("week.start").alias("window_start"),
-        F.col("week.end").alias("window_end"),
-        F.posexplode("top").alias("pos", "e"),
-    ).select(
-        "window_start",
-        "window_end",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("e.key").alias("key"),
-        (-F.col("e.neg_total")).alias("total"),
-    )
+    return weekly.window_totals(keyed.withWatermark("event_time", watermark), duration)
 
 
 def start_chained_top_k(
@@ -270,13 +265,21 @@ def start_chained_top_k(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed week's top k keys to ``output`` once, through the file sink."""
+    """Emit each closed week's top k keys to ``output`` once.
+
+    The weeks that a batch closes are ranked like any table and written to the
+    batch's own part of ``output``, which a repeated batch replaces. Read them
+    with ``spark.read.parquet(output)``.
+    """
     keyed = extractor(stream_events(spark, landing, max_files_per_trigger))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        weekly.window_top_k(batch, k).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+
     writer = (
-        chained_top_k(keyed, k, watermark)
-        .writeStream.format("parquet")
-        .option("path", output)
+        closed_week_totals(keyed, watermark)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(rank)
     )
     return _trigger(writer, available_now, interval).start()

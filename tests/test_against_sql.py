@@ -39,6 +39,9 @@ def _norm(v):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        # the two engines add doubles up in different orders
+        return float(f"{v:.9g}")
     return v
 
 

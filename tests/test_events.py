@@ -88,7 +88,9 @@ ACTOR_PAIRS = [
 def test_watchlist_walk_and_exact(spark):
     values = [raw_line(f6=a1, f16=a2) for a1, a2, _, _ in ACTOR_PAIRS]
     events = parse.valid_events(lines_df(spark, values))
+    listed = spark.createDataFrame(list(enumerate(WATCHLIST, 1)), "position int, pattern string")
     hits = extract.watchlist_mentions(events, WATCHLIST).collect()
+    assert sorted(extract.watchlist_mentions_by_name(events, listed).collect()) == sorted(hits)
     exact = extract.watchlist_exact(events, WATCHLIST).collect()
     for i, (_, _, want_hits, want_exact) in enumerate(ACTOR_PAIRS, start=1):
         assert [r.key for r in sorted((r for r in hits if r.line_no == i), key=lambda r: r.hit)] == want_hits
@@ -100,6 +102,9 @@ def test_watchlist_skips_null_mentions_and_empty_patterns(spark):
     events = parse.valid_events(lines_df(spark, [raw_line(f6="maroun", f31="x"), raw_line(f6="maroun")]))
     hits = extract.watchlist_mentions(events, ["", "maroun"]).collect()
     assert [(r.line_no, r.hit, r.key) for r in hits] == [(2, 1, "maroun")]
+    listed = spark.createDataFrame([(1, ""), (2, "maroun"), (3, None)], "position int, pattern string")
+    assert extract.watchlist_mentions_by_name(events, listed).collect() == hits
+    assert extract.watchlist_mentions_by_name(events, listed.where("false")).count() == 0
 
 
 def test_actor_classes(spark):

@@ -5,11 +5,14 @@ Event lines below are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from lexitrend.operators import extract, parse, weekly
 from lexitrend.plans import merge
+from lexitrend.sources import week_store
 from lexitrend.streaming import jobs
 from lexitrend.sources.tables import EVENT_LINE_SCHEMA
 
@@ -52,13 +55,13 @@ def test_running_totals_survive_restarts_and_count_late_rows(spark, scratch):
         _file_df(spark, name, rows).write.parquet(f"{landing}/drop-{seq}")
         q = jobs.start_weekly_totals(spark, landing, extract.violent_places, out, ckpt)
         q.awaitTermination()
-    got = spark.read.parquet(out)
+    got = merge.stored_totals(spark, out)
     want = weekly.window_totals(extract.violent_places(parse.valid_events(_all_lines(spark))))
     assert _as_dicts(got) == _as_dicts(want)
     assert {(d, k): t for d, k, t in _as_dicts(got)} == {(4, "a"): 5, (4, "b"): 13, (11, "a"): 2, (18, "b"): 4}
     rerun = jobs.start_weekly_totals(spark, landing, extract.violent_places, out, ckpt)
     rerun.awaitTermination()
-    assert _as_dicts(spark.read.parquet(out)) == _as_dicts(want)
+    assert _as_dicts(merge.stored_totals(spark, out)) == _as_dicts(want)
 
 
 def test_parsed_stream_appends_each_line_once(spark, scratch):
@@ -100,7 +103,7 @@ def test_merge_equals_full_recompute_in_any_grouping(spark, scratch):
         merge.merge_new_drops(spark, lines, drops, store)
         got = merge.stored_totals(spark, store)
         assert sorted(got.collect()) == sorted(full.collect())
-        versions = merge.merged_files(spark, store).groupBy("file_name").count()
+        versions = week_store.merged_files(spark, store).groupBy("file_name").count()
         assert versions.where("count > 1").isEmpty()
 
 
@@ -115,4 +118,47 @@ def test_failed_merge_leaves_the_store_as_before(spark, scratch):
     with pytest.raises(Exception, match="disk gone"):
         merge.merge_new_drops(spark, broken, more, store)
     assert sorted(merge.stored_totals(spark, store).collect()) == before
-    assert [r.file_name for r in merge.merged_files(spark, store).collect()] == ["f1"]
+    assert [r.file_name for r in week_store.merged_files(spark, store).collect()] == ["f1"]
+
+
+def _parts(store: str) -> dict[str, set[str]]:
+    """The attempts that have rows of each week."""
+    found: dict[str, set[str]] = {}
+    for part in Path(store).glob("attempts/*/rows/week=*"):
+        found.setdefault(part.name, set()).add(part.parts[-3])
+    return found
+
+
+def test_a_merge_rewrites_only_the_weeks_it_touches(spark, scratch):
+    lines, store = _all_lines(spark), f"{scratch}/store"
+    drop = lambda *names: spark.createDataFrame([(n,) for n in names], "file_name string")
+    merge.merge_new_drops(spark, lines, drop("f1", "f2"), store)
+    old = merge.stored_totals(spark, store)
+    merge.merge_new_drops(spark, lines, drop("f4"), store)
+    assert {week: len(attempts) for week, attempts in _parts(store).items()} == {"week=2024-01-04": 2, "week=2024-01-11": 1}
+    # who read the table before still can
+    assert _as_dicts(old) == [(4, "a", 5), (4, "b", 3), (11, "a", 2)]
+    assert _as_dicts(merge.stored_totals(spark, store)) == [(4, "a", 5), (4, "b", 13), (11, "a", 2)]
+
+
+def test_a_repeated_batch_changes_nothing(spark, scratch):
+    store = f"{scratch}/store"
+    totals = lambda n: weekly.window_totals(extract.violent_places(parse.valid_events(_all_lines(spark).where(F.col("file_name").isin(*n)))))
+    jobs.store_changes(totals(["f1", "f2"]), store)
+    changed = totals(["f1", "f4"]).where("key = 'b'")
+    for _ in range(2):
+        jobs.store_changes(changed, store)
+        assert _as_dicts(merge.stored_totals(spark, store)) == [(4, "a", 5), (4, "b", 13), (11, "a", 2)]
+
+
+def test_a_streamed_report_has_a_line_for_each_week(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    top = lambda totals: weekly.window_top_k(totals, 1)
+    for seq, (name, rows) in enumerate(FILES):
+        _file_df(spark, name, rows).write.parquet(f"{landing}/drop-{seq}")
+        jobs.start_weekly_report(spark, landing, extract.violent_places, top, out, f"{scratch}/ckpt").awaitTermination()
+    assert _as_dicts(jobs.ranked_weeks(spark, out)) == [(4, "b", 13), (11, "a", 2), (18, "b", 4)]
+    assert [r.value for r in spark.read.text(f"{out}/report").collect()] == [
+        "(2024_1_4/2024_1_11,[(b,13)])", "(2024_1_11/2024_1_18,[(a,2)])", "(2024_1_18/2024_1_25,[(b,4)])",
+    ]
+    assert len(_parts(f"{out}/totals")["week=2024-01-11"]) == 1

@@ -139,3 +139,41 @@ def test_read_corpus_and_list_writers_round_trip(spark, scratch):
     text = [r.value for r in spark.read.text(f"{scratch}/text").collect()]
     assert text[0] == 'a\t[{"neighbor":"a","n":3},{"neighbor":"b","n":1},{"neighbor":"c","n":1}]'
     assert [t.split("\t")[0] for t in text] == ["a", "b", "c"]
+
+
+def test_a_long_line_is_paired_in_many_tasks(spark, monkeypatch):
+    words = [f"w{i % 61}" for i in range(200)]
+    lines = spark.createDataFrame([(1, words), (2, ["w1", "w2"]), (3, [])], "line_id long, tokens array<string>")
+    whole = pairs.cooccurrence_counts(lines.select("tokens"))
+    want = sorted(whole.collect())
+    monkeypatch.setattr(pairs, "BLOCK_WORDS", 7)
+    assert sorted(pairs.cooccurrence_counts(lines).collect()) == want
+    tasks = pairs._block_pairs(lines, "tokens").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_collocations_stand_out_from_chance(spark):
+    by_chance = ["the sea", "the land", "a sea", "a land"] * 20
+    t = _tokens(spark, ["new york"] * 20 + ["new sea", ""] + by_chance)
+    found = {(r.word, r.next_word): r.g2 for r in pairs.collocations(pairs.bigram_counts(t)).collect()}
+    assert set(found) == {("new", "york")} and found[("new", "york")] > pairs.MIN_RATIO
+    assert pairs.collocations(pairs.bigram_counts(t.where("false"))).count() == 0
+
+
+def test_word_report_reads_plain_text_books(spark, scratch):
+    from pathlib import Path
+
+    from lexitrend.plans import text_queries
+
+    Path(scratch, "books").mkdir()
+    Path(scratch, "books", "one.txt").write_text("a b a c\r\nb c\n\nsolo", encoding="utf-8")
+    Path(scratch, "books", "two.txt").write_text("a a a\n", encoding="utf-8")
+    report = text_queries.word_report(spark, f"{scratch}/books", f"{scratch}/report")
+    got = {relation: {} for relation in ("same_line", "next", "near")}
+    for r in report.collect():
+        got[r.relation].setdefault(r.word, []).append((r.neighbor, r.n))
+    assert got["next"] == {"a": [("a", 2), ("b", 1), ("c", 1)], "b": [("a", 1), ("c", 1)]}
+    assert got["near"] == {"a": [("a", 4), ("b", 1), ("c", 1)], "b": [("c", 2), ("a", 1)]}
+    assert got["same_line"]["b"] == [("a", 2), ("c", 2)]
+    text = [r.value for r in spark.read.text(f"{scratch}/report/next").collect()]
+    assert text == ['a\t[{"neighbor":"a","n":2},{"neighbor":"b","n":1},{"neighbor":"c","n":1}]', 'b\t[{"neighbor":"a","n":1},{"neighbor":"c","n":1}]']
