@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lexitrend.llm.common import ROW_ID, in_files, stored, unused_name, with_row_ids
+from lexitrend.llm.common import ROW_ID, in_files, join_common, stored, unused_name, with_row_ids
 
 RUN = 3
 #: Fewer words than this are too common to tell a copied passage, so a run goes on until it has them.
-MIN_WORDS = 10
-#: A longer sentence is cut, so that no passage is too long a sentence to form a run.
-LONGEST = 16
+MIN_WORDS = 25
+#: A sentence of more words, such as text without full stops, is cut, so that a passage in it can form a run.
+LONGEST = 48
 #: Of so many words in a row, a long sentence is cut before at least one.
 WINDOW = 8
 
 WORD = re.compile(r"\S+")
+#: What ends a sentence at the end of a word, closing quotes and brackets after it aside.
+STOPS = (".", "!", "?", "…", "。", "！", "？", "؟", "।")
+CLOSING = "\"'”’»)]"
 
 
 def cuts(words: list[str]) -> np.ndarray:
@@ -47,22 +50,26 @@ def cuts(words: list[str]) -> np.ndarray:
     return found
 
 
-def sentence_starts(words: list[str]) -> np.ndarray:
-    """The numbers of the words that start a sentence.
+def sentences(text: str) -> tuple[list[str], np.ndarray]:
+    """The words of a text, and the numbers of those that start a sentence.
 
-    A sentence starts after a full stop, question or exclamation mark, and at
-    any capital: text that was pasted into a sentence starts so. The pieces of a
-    long sentence count as sentences.
+    Sentences end at full stops, question and exclamation marks and at line
+    breaks. The pieces of a very long one count as sentences.
     """
+    words, starts = [], []
+    for line in text.splitlines():
+        if own := line.split():
+            starts.append(len(words))
+            starts += [i for i, word in enumerate(own[:-1], len(words) + 1) if word.rstrip(CLOSING).endswith(STOPS)]
+            words += own
     if not words:
-        return np.zeros(0, np.int64)
-    starts = [0, *(i for i, (last, word) in enumerate(zip(words, words[1:]), 1) if last[-1] in ".!?" or word[0].isupper())]
+        return words, np.zeros(0, np.int64)
     sizes = np.diff(starts, append=len(words))
     if sizes.max() <= LONGEST:
-        return np.array(starts)
+        return words, np.array(starts)
     first = np.repeat(sizes > LONGEST, sizes) & cuts(words)
     first[starts] = True
-    return np.flatnonzero(first)
+    return words, np.flatnonzero(first)
 
 
 def run_ends(starts: np.ndarray, words: int) -> np.ndarray:
@@ -82,8 +89,7 @@ def hashed_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Case and white space don't count. A text of fewer than ``RUN`` sentences or
     ``MIN_WORDS`` words has no run.
     """
-    words = (text or "").split()
-    starts = sentence_starts(words)
+    words, starts = sentences(text or "")
     ends = run_ends(starts, len(words))
     bounds = np.append(starts, len(words))
     words = " ".join(words).lower().split(" ")
@@ -96,7 +102,7 @@ def hashed_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def without_sentences(text: str, runs: list[int]) -> str:
     """``text`` without the sentences that the runs of these numbers cover, and the white space after them."""
     spans = [m.span() for m in WORD.finditer(text)]
-    starts = sentence_starts([text[a:b] for a, b in spans])
+    _, starts = sentences(text)
     change = np.zeros(len(starts) + 1, int)
     np.add.at(change, runs, 1)
     np.subtract.at(change, run_ends(starts, len(spans))[runs], 1)
@@ -131,8 +137,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     runs = runs.select("row_id", "doc_id", "run", "x.hash", "x.again")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     first = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = first.select("hash", F.col("first.row_id").alias("first_row"))
-    later = runs.select("row_id", "run", "hash", "again").join(first, "hash").where("row_id <> first_row or again")
+    first = first.select("hash", "n", F.col("first.row_id").alias("first_row"))
+    # a passage may be in a large part of the documents
+    later = join_common(runs.select("row_id", "run", "hash", "again"), first, "hash", "n").where("row_id <> first_row or again")
     return later.groupBy("row_id").agg(F.collect_list("run").alias("runs"))
 
 

@@ -20,7 +20,8 @@ def passage() -> list[str]:
 
 
 def test_a_repeated_passage_in_capitals_goes(spark, passage):
-    for shouted in (" ".join(passage).upper(), " ".join(passage).title()):
+    passage = " ".join(w + "." * (i % 12 == 11) for i, w in enumerate(passage))
+    for shouted in (passage.upper(), passage.title()):
         texts = [shouted, f"before it. {shouted} After it.", "SHORT TEXT", "SHORT TEXT", None, ""]
         assert cleaned(spark, texts) == [shouted, "before it. After it.", "SHORT TEXT", "SHORT TEXT", None, ""]
 
@@ -36,5 +37,28 @@ def test_a_repeated_passage_without_sentences_goes_wherever_it_stands(spark, pas
         assert sum(not w.startswith("term") for w in left) == n + 9
 
 
+def test_sentences_are_cut_whole_or_not_at_all(spark, passage):
+    sentences = [" ".join(passage[i : i + 12]).capitalize() + "." for i in range(0, 60, 12)]
+    texts = [
+        " ".join(["Das Haus von Herrn Gross steht in Berlin.", *sentences, "Its own end."]),
+        "An own start that runs into " + " ".join([*sentences, "Another end, said Mr Smith of New York."]),
+        "First line\n" + "\n".join(s.rstrip(".") for s in sentences) + "\nlast line",
+        # two shared sentences are too few
+        " ".join(["Something else.", *sentences[:2], "And more."]),
+    ]
+    assert cleaned(spark, texts) == [
+        texts[0],
+        f"An own start that runs into {sentences[0]} Another end, said Mr Smith of New York.",
+        texts[2],
+        texts[3],
+    ]
+
+
+def test_a_passage_in_most_documents_goes(spark, passage):
+    passage = " ".join(w + "." * (i % 12 == 11) for i, w in enumerate(passage))
+    texts = [f"Own text {i}. {passage}" for i in range(3000)]
+    assert cleaned(spark, texts) == [texts[0], *(f"Own text {i}. " for i in range(1, 3000))]
+
+
 def test_the_first_passage_of_a_word_said_over_and_over_stays(spark):
-    assert cleaned(spark, ["ha " * 45, "ha " * 45]) == ["ha " * sentence_spans.MIN_WORDS, ""]
+    assert cleaned(spark, ["ha " * 60, "ha " * 60]) == ["ha " * sentence_spans.MIN_WORDS, ""]
