@@ -29,6 +29,7 @@ EVENT_FIELDS = {
     "quad_class": 29,
     "place_name": 50,
     "place_country": 51,
+    "url": 57,
 }
 DATE_FIELD = 1
 MENTIONS_FIELD = 31

@@ -17,10 +17,8 @@ most ``S = sum_g M_g <= sum_g t_g``. Parts that drop nothing get exact totals.
   ``S <= error * N(word)``. At most ``1 / error + k`` partials of a word
   survive per group, so even the most common word sends a bounded number of
   rows to its task.
-* Weekly places (:func:`approx_weekly_top_places`): part = week, key = place,
-  ``t_g = error * L_g / G`` with ``L_g`` the group's local k-th largest total.
-  The true k-th largest total ``T_k`` is at least every ``L_g``, so
-  ``S <= error * T_k``.
+
+:func:`weekly_top_by_cells` keeps a fixed number of cells for each week instead.
 """
 
 from __future__ import annotations
@@ -28,10 +26,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.operators import extract, pairs, weekly
+from lexitrend.functions import weeks
+from lexitrend.operators import pairs, weekly
+from lexitrend.operators.ranking import top_k
 
 COOCCURRENCE_ERROR = 0.001
-PLACE_ERROR = 0.005
+# Cells into which the keys of a week are hashed.
+CELLS = 1 << 14
 # Groups per shuffle partition by default. Group ids are hashed onto as many
 # partitions as there are groups, which leaves some partitions empty and gives
 # others two or three groups; more, smaller groups even out the tasks.
@@ -47,8 +48,7 @@ def _grouped(rows: DataFrame, key_cols: list[str], groups: int | None) -> tuple[
 def pruned_top_k(local: DataFrame, part_cols: list[str], key_col: str, k: int, threshold: Column) -> DataFrame:
     """``(part..., rank, key, est)``: each part's k best keys, from group partials ``(_g, part..., key, p)``.
 
-    ``threshold`` may use ``_mass`` (the part's sum in the group) and ``_kth``
-    (the part's k-th largest partial in the group, or its smallest if fewer).
+    ``threshold`` may use ``_mass``, the part's sum in the group.
     All local window functions share one ordering, so the partials are sorted
     once. Survivors are shuffled once, by part, and ranked by their kept sum:
     the slack is the same for every key of a part, so it does not change the
@@ -60,7 +60,6 @@ def pruned_top_k(local: DataFrame, part_cols: list[str], key_col: str, k: int, t
     judged = (
         local.withColumn("_mass", F.sum("p").over(whole))
         .withColumn("_r", F.row_number().over(ranked))
-        .withColumn("_kth", F.min(F.when(F.col("_r") <= k, F.col("p"))).over(whole))
         .withColumn("_t", threshold)
         .withColumn("_keep", keep)
         .withColumn("_m", F.coalesce(F.max(F.when(~F.col("_keep"), F.col("p"))).over(whole), F.lit(0)))
@@ -109,23 +108,31 @@ def approx_top_cooccurring(
     return best.select("word", "rank", "neighbor", F.col("est").cast("bigint").alias("n"))
 
 
-def approx_weekly_top_places(
-    events: DataFrame,
-    k: int = 10,
-    error: float = PLACE_ERROR,
-    groups: int | None = None,
-) -> DataFrame:
-    """``(window_start, window_end, rank, key, est_total)``: each week's k top violent places.
+def weekly_top_by_cells(keyed: DataFrame, k: int = 10, cells: int = CELLS) -> DataFrame:
+    """``(window_start, window_end, rank, key, est_total)``: each week's k largest keys, in fixed memory per week.
 
-    Estimates exceed true totals by at most ``error`` times the week's true
-    k-th largest total.
+    ``keyed`` has ``event_time``, ``key`` and ``weight``; it is read three times,
+    so it should be a stored table.
+
+    Keys are hashed into ``cells`` cells for each week, whose totals are all
+    that a first pass keeps. They leave out negative weights, so a key's total is
+    never above its cell's. The keys in the k largest cells are then totalled, and
+    the k-th largest of them is a floor that the week's k-th largest key reaches.
+    So only keys in cells that reach the floor can be among the k largest: a few,
+    which a last pass totals.
     """
-    keyed = extract.violent_places(events)
-    grouped, g = _grouped(keyed, ["file_name", "line_no"], groups)
-    local = (
-        grouped.groupBy("_g", F.window("event_time", "7 days").alias("w"), "key")
-        .agg(F.sum("weight").alias("p"))
-        .select("_g", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "p")
-    )
-    best = pruned_top_k(local, weekly.WEEK_COLUMNS, "key", k, F.col("_kth") * F.lit(error / g))
-    return best.select("window_start", "window_end", "rank", "key", F.col("est").cast("double").alias("est_total"))
+    week = weeks.week(F.col("event_time"))
+    cell = F.pmod(F.xxhash64("key"), F.lit(cells)).cast("int")
+    rows = keyed.select(week["start"].alias("window_start"), week["end"].alias("window_end"), cell.alias("cell"), "key", "weight")
+    sums = rows.groupBy("window_start", "cell").agg(F.sum(F.greatest("weight", F.lit(0))).alias("in_cell"))
+
+    def totals(chosen: DataFrame) -> DataFrame:
+        own = rows.join(F.broadcast(chosen.select("window_start", "cell")), ["window_start", "cell"], "left_semi")
+        return own.groupBy(*weekly.WEEK_COLUMNS, "key").agg(F.sum("weight").alias("total"))
+
+    largest = top_k(sums, ["window_start"], [F.col("in_cell").desc(), F.col("cell").asc()], k)
+    first = top_k(totals(largest), ["window_start"], [F.col("total").desc()], k)
+    floors = first.groupBy("window_start").agg(F.min(F.when(F.col("rank") == k, F.col("total"))).alias("floor"))
+    reached = sums.join(floors, "window_start").where(F.col("in_cell") >= F.coalesce("floor", F.lit(0)))
+    best = weekly.window_top_k(totals(reached), k)
+    return best.select(*weekly.WEEK_COLUMNS, "rank", "key", F.col("total").cast("double").alias("est_total"))

@@ -204,6 +204,21 @@ def weekly_place_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly.surges(_place_totals(spark, tables_dir), TOP10)
 
 
+def weekly_report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each week's events had arrived a given number of days after the week ended."""
+    return reports.completeness(_events(spark, tables_dir), read_table(spark, tables_dir, "event_drops"))
+
+
+def violence_around_protests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By country, the violence at protest places in the seven days before and after each protest."""
+    return reports.violence_around(_events(spark, tables_dir))
+
+
+def weekly_headline_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that stand out most in the headlines of each week's article addresses."""
+    return reports.headline_words(parse.valid_events(_lines(spark, tables_dir), "url"))
+
+
 # ---------------------------------------------------------------- written reports
 
 
@@ -472,6 +487,40 @@ WITH t AS ({_PLACE_TOTALS}), baselines AS (
 SELECT * FROM ranked WHERE rank <= 10"""
 
 
+WEEKLY_REPORT_COMPLETENESS_SQL = f"""
+WITH a AS (
+  SELECT time_bucket(INTERVAL 7 days, v.event_time, TIMESTAMP '1970-01-01') AS window_start, d.arrived_at
+  FROM {_VALID_ROWS} AS v JOIN event_drops AS d ON v.file_name = d.file_name
+), l AS (
+  SELECT window_start, window_start + INTERVAL 7 days AS window_end,
+    greatest(0, ceil((epoch_us(arrived_at) - epoch_us(window_start + INTERVAL 7 days)) / 86400000000)) AS delay FROM a
+), c AS (SELECT window_start, window_end, CAST(delay AS INTEGER) AS delay_days, count(*) AS events FROM l GROUP BY ALL)
+SELECT *, sum(events) OVER (PARTITION BY window_start ORDER BY delay_days)
+          / sum(events) OVER (PARTITION BY window_start)::DOUBLE AS known_share FROM c"""
+VIOLENCE_AROUND_PROTESTS_SQL = f"""
+WITH e AS (SELECT event_time::DATE AS day, place_name, place_country, root_code FROM {_VALID} WHERE place_name <> ''),
+p AS (SELECT row_number() OVER () AS id, * FROM e WHERE root_code = '14'),
+v AS (SELECT place_name, day, count(*) AS n FROM e WHERE root_code IN {_VIOLENT} GROUP BY ALL),
+m AS (SELECT p.id, p.place_country AS country,
+        coalesce(sum(n) FILTER (v.day BETWEEN p.day - 7 AND p.day - 1), 0) AS before,
+        coalesce(sum(n) FILTER (v.day BETWEEN p.day + 1 AND p.day + 7), 0) AS after
+      FROM p LEFT JOIN v ON p.place_name = v.place_name GROUP BY ALL)
+SELECT country, count(*) AS protests, CAST(sum(before) AS BIGINT) AS violent_before, CAST(sum(after) AS BIGINT) AS violent_after,
+  CASE WHEN sum(before) <> 0 THEN sum(after) / sum(before)::DOUBLE END AS change FROM m GROUP BY 1"""
+WEEKLY_HEADLINE_WORDS_SQL = f"""
+WITH a AS (SELECT DISTINCT time_bucket(INTERVAL 7 days, event_time, TIMESTAMP '1970-01-01') AS w, url FROM {_VALID} WHERE url IS NOT NULL),
+x AS (SELECT w, unnest(list_distinct(regexp_extract_all(regexp_extract(regexp_extract(url, '^[^?#]*'), '[^/]*$'), '\\p{{L}}+'))) AS word FROM a),
+n AS (SELECT w, word, count(*) AS n FROM x GROUP BY ALL),
+m AS (SELECT n.*, r.r::DOUBLE AS r, sum(n) OVER (PARTITION BY word)::DOUBLE AS c, (SELECT count(*) FROM a)::DOUBLE AS t
+      FROM n JOIN (SELECT w, count(*) AS r FROM a GROUP BY w) AS r ON n.w = r.w),
+e AS (SELECT w, word, n, unnest([{{'o': n::DOUBLE, 'e': r * c / t}}, {{'o': r - n, 'e': r * (t - c) / t}},
+        {{'o': c - n, 'e': (t - r) * c / t}}, {{'o': t - r - c + n, 'e': (t - r) * (t - c) / t}}]) AS x FROM m WHERE n * t > r * c),
+g AS (SELECT w, word, n, 2 * sum(CASE WHEN x.o > 0 THEN x.o * ln(x.o / x.e) ELSE 0 END) AS g2 FROM e GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY round(g2, 6) DESC, word) AS rank FROM g)
+SELECT w AS window_start, w + INTERVAL 7 days AS window_end, CAST(rank AS INTEGER) AS rank, word, n, g2 FROM k WHERE rank <= 10"""
+
+
 def approx_weekly_top10_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each week's ten top violent places, totals over by at most 0.5% of the true tenth."""
-    return approx.approx_weekly_top_places(_events(spark, tables_dir), TOP10)
+    """Each week's ten places with most violent-event mentions, in a fixed amount of memory per week."""
+    places = extract.violent_places(_events(spark, tables_dir)).select("event_time", "key", "weight")
+    return approx.weekly_top_by_cells(sinks.write_table(places, session.run_dir(spark, "place-weights")), TOP10)

@@ -26,6 +26,7 @@ TOP_COOCCURRING_K = 3
 TOP_NEXT_K = 10
 TOP_WITHIN_DISTANCE_K = 10
 WITHIN_DISTANCE = 2
+KEYWORDS_K = 10
 
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +116,12 @@ def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.collocations(sinks.write_table(bigrams, session.run_dir(spark, "bigrams")))
 
 
+def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the other books."""
+    tokens = _tokens(_text_lines(spark, tables_dir))
+    return neighbors.keywords(tokens.select("book_id", F.explode("tokens").alias("word")), "book_id", KEYWORDS_K)
+
+
 # ---------------------------------------------------------------- rankings
 
 
@@ -310,6 +317,14 @@ DOCUMENT_TOP_COOCCURRING_WORDS_SQL = _ranked_sql(_cooccurrence_sql(source="docum
 DOCUMENT_TOP_WORDS_WITHIN_DISTANCE_SQL = _ranked_sql(_skipgram_sql(2, "follower", source="documents"), "follower", 10)
 
 
+BOOK_KEYWORDS_SQL = f"""
+WITH w AS (SELECT book_id, unnest({_tokens_sql('line', 'punct')}) AS word FROM text_lines),
+n AS (SELECT book_id, word, count(*) AS n FROM w GROUP BY ALL),
+s AS (SELECT book_id, word, n,
+        round(n * ln((SELECT count(DISTINCT book_id) FROM n)::DOUBLE / count(*) OVER (PARTITION BY word)), 6) AS score FROM n),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS rank FROM s WHERE score > 0)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n, score FROM r WHERE rank <= 10
+"""
 WORD_COLLOCATIONS_SQL = f"""
 WITH p AS ({BIGRAM_COUNTS_SQL}),
 m AS (SELECT word, next_word, n, sum(n) OVER (PARTITION BY word)::DOUBLE AS r, sum(n) OVER (PARTITION BY next_word)::DOUBLE AS c,

@@ -17,17 +17,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexitrend.functions import weeks
+
 COMMIT_SCHEMA = "week string, attempt string"
 FILES_SCHEMA = "file_name string"
 
 
-def week_name(start: str = "window_start"):
-    """The day on which a week starts, as its part is named."""
-    return F.date_format(start, "yyyy-MM-dd")
+def week_name() -> Column:
+    """The UTC day on which a row's week starts, as its part is named."""
+    return weeks.utc_date(F.col("window_start")).cast("string")
 
 
 def _commits(spark: SparkSession, store: str) -> DataFrame:
@@ -53,10 +55,10 @@ def _parts(spark: SparkSession, store: str) -> dict[str, str]:
     return {row.week: row.attempt for row in last.collect()}
 
 
-def read(spark: SparkSession, store: str, schema: T.StructType, weeks: list[str] | None = None) -> DataFrame:
+def read(spark: SparkSession, store: str, schema: T.StructType, names: list[str] | None = None) -> DataFrame:
     """The rows of the given weeks, or of all; a week that isn't stored has none."""
     parts = _parts(spark, store)
-    paths = [f"{store}/attempts/{parts[w]}/rows/week={w}" for w in (parts if weeks is None else weeks) if w in parts]
+    paths = [f"{store}/attempts/{parts[w]}/rows/week={w}" for w in (parts if names is None else names) if w in parts]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -69,9 +71,9 @@ def merged_files(spark: SparkSession, store: str) -> DataFrame:
 
 
 def replace_weeks(
-    spark: SparkSession, store: str, weeks: list[str], rows: DataFrame, files: DataFrame | None = None
+    spark: SparkSession, store: str, names: list[str], rows: DataFrame, files: DataFrame | None = None
 ) -> None:
-    """Commit ``rows``, which have ``window_start``, as all rows of ``weeks``; other weeks stay as they are."""
+    """Commit ``rows``, which have ``window_start``, as all rows of the weeks in ``names``; others stay as they are."""
     last, parts = version(spark, store), _parts(spark, store)
     attempt = uuid.uuid4().hex[:12]
     folder = f"{store}/attempts/{attempt}"
@@ -81,6 +83,6 @@ def replace_weeks(
     if files is not None:
         files.select("file_name", F.lit(last + 1).cast("long").alias("version")).write.parquet(f"{folder}/files")
     written = spark.read.schema("week string").parquet(f"{folder}/rows").distinct().collect()
-    parts = {w: a for w, a in parts.items() if w not in weeks} | {row.week: attempt for row in written}
+    parts = {w: a for w, a in parts.items() if w not in names} | {row.week: attempt for row in written}
     commit = spark.createDataFrame([(None, attempt), *parts.items()], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("errorifexists").json(f"{store}/commits/version={last + 1}")

@@ -36,21 +36,15 @@ def test_cooccurring_bounds(spark, tiny, error, groups):
     assert all(sorted(v) == list(range(1, min(3, len(counts[a])) + 1)) for a, v in ranks.items())
 
 
-@pytest.mark.parametrize("error,groups", [(0.005, None), (0.5, 3)])
-def test_weekly_places_bounds(spark, tiny, error, groups):
+@pytest.mark.parametrize("cells", [approx.CELLS, 16, 1])
+def test_weekly_places_are_exact_with_any_number_of_cells(spark, tiny, cells):
     events = parse.valid_events(spark.read.parquet(f"{tiny}/event_lines.parquet"))
-    got = approx.approx_weekly_top_places(events, 10, error, groups).collect()
-    totals = {(r.window_start, r.key): r.total for r in weekly.window_totals(extract.violent_places(events)).collect()}
-    per_week = defaultdict(list)
-    for (w, _), t in totals.items():
-        per_week[w].append(t)
-    tenth = {w: sorted(v, reverse=True)[min(9, len(v) - 1)] for w, v in per_week.items()}
-    listed = defaultdict(set)
-    for r in got:
-        true = totals[(r.window_start, r.key)]
-        assert true <= r.est_total <= true + error * tenth[r.window_start]
-        listed[r.window_start].add(r.key)
-    for (w, key), t in totals.items():
-        if t > (1 + 2 * error) * tenth[w]:
-            assert key in listed[w]
-    assert all(len(listed[w]) == min(10, len(v)) for w, v in per_week.items())
+    places = extract.violent_places(events)
+    # a place with negative mentions must not hide others in its cell
+    odd = places.limit(1).withColumn("key", F.lit("nowhere")).withColumn("weight", F.lit(-(10**9)))
+    places = places.unionByName(odd).cache()
+    got = approx.weekly_top_by_cells(places, 10, cells)
+    want = weekly.window_top_k(weekly.window_totals(places), 10)
+    assert sorted(got.collect()) == sorted(want.withColumn("total", F.col("total").cast("double")).collect())
+    assert approx.weekly_top_by_cells(places.where("false"), 10, cells).count() == 0
+    places.unpersist()

@@ -43,10 +43,8 @@ def test_event_scan_reads_only_the_value(spark, tiny):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["approx_top_cooccurring_words", "approx_weekly_top10_places"])
-def test_bounded_error_top_k_sorts_and_shuffles_twice(spark, tiny, name):
+def test_bounded_error_top_k_sorts_and_shuffles_twice(spark, tiny):
     """One sort and one shuffle for the group partials, one of each for the survivors."""
-    mod = text_queries if hasattr(text_queries, name) else event_queries
-    plan = _plan(getattr(mod, name)(spark, tiny))
+    plan = _plan(text_queries.approx_top_cooccurring_words(spark, tiny))
     assert len(re.findall(r"^\W*Sort \[", plan, re.M)) == 2
     assert plan.count("Exchange ") == 2
