@@ -24,8 +24,12 @@ BUILD_BEAM = 48
 SEARCH_BEAM = 96
 #: A neighbour goes if a kept one is this many times nearer to it than the point is.
 RELAXED = 1.2
-#: Points that are searched for, and queries that travel, at once.
+#: Points that are searched for at once.
 TOGETHER = 256
+#: Queries that a copy of a graph serves.
+BLOCK_QUERIES = 1 << 15
+#: Tasks for each shard, so that few shards meet in one task by chance.
+TASKS_PER_SHARD = 4
 #: Points of the beam from which a search goes on at once.
 AHEAD = 4
 
@@ -170,6 +174,7 @@ def build_index(rows: DataFrame, neighbours: int) -> DataFrame:
         )
 
     dealt = points.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+    dealt = dealt.repartition(TASKS_PER_SHARD * shards, "dim", "shard")
     schema = "dim int, shard int, entry int, points binary, graph binary, ids array<array<bigint>>"
     return stored(dealt.groupBy("dim", "shard").applyInArrow(build, schema), "graphs")
 
@@ -185,28 +190,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     """
     index = build_index(usable(vectors), neighbours)
     asked = stored(usable(queries), "queries")
-    blocks = max(1, -(-asked.count() // TOGETHER))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
-    asked = asked.groupBy("dim", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-
-    def search(table: pa.Table) -> pa.Table:
-        row = {name: table[name][0] for name in table.column_names}
-        points = np.frombuffer(row["points"].as_py()).reshape(-1, row["dim"].as_py())
-        graph = np.frombuffer(row["graph"].as_py(), np.int32).reshape(len(points), -1)
-        ids, asked = row["ids"].as_py(), row["queries"].as_py()
-        wanted = np.array([q["vector"] for q in asked])
-        found = beam_search(points.astype(np.float32), graph, row["entry"].as_py(), wanted.astype(np.float32), SEARCH_BEAM)[0]
+    shards = [r.shard for r in index.select("shard").distinct().collect()]
+    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    # each graph goes to every block of queries, and each query to every shard
+    tasks = TASKS_PER_SHARD * max(1, len(shards)) * blocks
+    key = ["dim", "shard", "block"]
+    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(tasks, *key)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int"))
+    asked = asked.withColumn("shard", F.explode(F.lit(shards).cast("array<int>"))).repartition(tasks, *key)
+
+    def search(graph_rows: pa.Table, queries: pa.Table) -> pa.Table:
         out = []
-        for query, vector, near in zip(asked, wanted, found):
-            near = near[near >= 0]
-            exact = np.sqrt(((points[near] - vector) ** 2).sum(1)).tolist()
-            rows = [(d, i) for d, p in zip(exact, near.tolist()) for i in ids[p] if i != query["vec_id"]]
-            out += [(query["vec_id"], query["vector"], i, d) for d, i in sorted(rows)[:neighbours]]
+        if graph_rows.num_rows and queries.num_rows:
+            row = {name: graph_rows[name][0].as_py() for name in graph_rows.column_names}
+            points = np.frombuffer(row["points"]).reshape(-1, row["dim"])
+            graph = np.frombuffer(row["graph"], np.int32).reshape(len(points), -1)
+            near_points = points.astype(np.float32)
+            for at in range(0, queries.num_rows, TOGETHER):
+                some = queries.slice(at, TOGETHER).select(["vec_id", "vector"]).to_pylist()
+                wanted = np.array([query["vector"] for query in some])
+                found = beam_search(near_points, graph, row["entry"], wanted.astype(np.float32), SEARCH_BEAM)[0]
+                for query, vector, near in zip(some, wanted, found):
+                    near = near[near >= 0]
+                    exact = np.sqrt(((points[near] - vector) ** 2).sum(1)).tolist()
+                    rows = [(d, i) for d, p in zip(exact, near.tolist()) for i in row["ids"][p] if i != query["vec_id"]]
+                    out += [(query["vec_id"], query["vector"], i, d) for d, i in sorted(rows)[:neighbours]]
         return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in out], schema)
 
     schema = pa.schema([("query_id", pa.int64()), ("vector", pa.list_(pa.float64())), ("vec_id", pa.int64()), ("score", pa.float64())])
-    pairs = index.join(asked, "dim")
-    found = pairs.groupBy("dim", "shard", "block").applyInArrow(
+    found = graphs.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
         search, "query_id long, vector array<double>, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy("score", "vec_id"))

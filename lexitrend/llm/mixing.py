@@ -6,9 +6,10 @@ rates are the nonnegative least-squares solution nearest to taking every
 document once: they start at 1, and each step lowers the rates of documents in
 domains that have too many tokens and raises those of domains with too few.
 
-Steps depend on a document's probabilities only, so no rate is ever stored
-between steps: a rate is computed from the list of steps so far. A step costs
-one pass over a narrow table, of which one sum for each domain comes back.
+Steps depend on a document's probabilities only, so a rate is computed from the
+list of steps so far and rarely stored. A step costs one pass over a narrow
+table, of which one sum for each domain comes back. Steps go on until all
+totals match, or no longer come nearer to their targets.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ MIN_DOCUMENTS = 5
 #: stand in one domain only by accident, and a long text has many of them.
 MIN_EVIDENCE = 15
 SMOOTHING = 0.1
-STEPS = 30
+#: The fit ends when this many steps have brought the worst domain less than this share nearer to its target.
+PATIENCE, PROGRESS = 10, 0.02
+#: Steps after which the rates so far are stored, so that their formula stays short.
+STORE_EVERY = 20
 #: Share of all tokens by which a domain may miss its target.
 TOLERANCE = 1e-4
 
@@ -110,22 +114,33 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, flo
 
     ``rows`` is a stored table from :func:`domain_posteriors`. Domains that
     ``targets`` doesn't name get none, and a target for a domain without any
-    tokens can't be met. No rate is above ``most``. Without domains every rate is 1.
+    tokens can't be met: :func:`domain_totals` tells what each gets. No rate is above
+    ``most``. Without domains every rate is 1.
     """
     have = supply(rows, domains)
     wanted = [targets.get(d, 0.0) for d in domains]
-    rate, total = F.lit(1.0), sum(have.values())
-    for _ in range(STEPS if total else 0):
+    rows, rate, total = rows.withColumn("rate", F.lit(1.0)), F.col("rate"), sum(have.values())
+    misses: list[float] = []
+    while total:
         excess = [x - w for x, w in zip(_expected(rows, rate, len(domains)), wanted)]
-        if max(map(abs, excess)) <= TOLERANCE * total:
+        misses.append(max(map(abs, excess)) / total)
+        if misses[-1] <= TOLERANCE or len(misses) > PATIENCE and misses[-1] > (1 - PROGRESS) * misses[-1 - PATIENCE]:
             break
         # a step of this length for each domain never overshoots, as the probabilities of a document add up to 1
         steps = [x / have[d] if have[d] else 0.0 for x, d in zip(excess, domains)]
         moved = rate - sum(F.col("posterior")[i] * s for i, s in enumerate(steps))
         rate = F.greatest(F.lit(0.0), F.least(F.lit(most), moved))
+        if len(misses) % STORE_EVERY == 0:
+            rows, rate = stored(rows.withColumn("rate", rate), "rates"), F.col("rate")
     return rows.withColumn("rate", rate)
 
 
+def domain_totals(rated: DataFrame, domains: Sequence[str], targets: Mapping[str, float]) -> dict[str, tuple[float, float]]:
+    """The tokens that each domain gets at the rates of :func:`fit_rates`, and its target."""
+    got = _expected(rated, F.col("rate"), len(domains)) if domains else []
+    return {d: (x, float(targets.get(d, 0.0))) for d, x in zip(domains, got)}
+
+
 def take(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs``, a table in files, with each row as often as ``(row_id, doc_id, tokens, rate)`` says.
 

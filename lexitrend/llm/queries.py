@@ -113,9 +113,13 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, domains = mixing.domain_posteriors(docs, labelled_domains(_table(spark, tables_dir, "labels")))
     rows = stored(rows, "domain-posteriors")
     total = sum(mixing.supply(rows, domains).values())
-    rated = mixing.fit_rates(rows, domains, {d: w * total for d, w in MIX_WEIGHTS.items()})
+    targets = {d: w * total for d, w in MIX_WEIGHTS.items()}
+    rated = mixing.fit_rates(rows, domains, targets)
     chances = F.map_from_arrays(F.lit(domains) if domains else F.array().cast("array<string>"), "posterior")
-    return rated.select("doc_id", "tokens", chances.alias("domains"), "rate")
+    mixed = mixing.domain_totals(rated, domains, targets)
+    total_of = lambda d, got, aim: F.struct(F.lit(d).alias("domain"), F.lit(got).alias("total"), F.lit(aim).alias("target"))
+    totals = [total_of(d, *both) for d, both in mixed.items()]
+    return rated.select("doc_id", "tokens", chances.alias("domains"), "rate", F.array(*totals).alias("domain_totals"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
