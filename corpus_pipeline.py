@@ -15,16 +15,24 @@ from lexitrend.llm import decontaminate, language, mixing, sharding, simhash
 from lexitrend.llm.common import stored, unused_name, with_row_ids, without_rows
 from lexitrend.llm.queries import SHARDS
 
+#: Shorter texts, such as a title, may fit several languages.
+TELLING_LENGTH = 40
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter.
+    """Drop documents whose language can't be told.
 
-    Without any label no language is learned, and every text with a letter stays.
+    Those are null texts, texts without a letter, and texts of at least
+    ``TELLING_LENGTH`` characters that fit no learned language better than
+    another. Without any label no language is learned, and every text with a
+    letter stays.
     """
     model = language.train(docs.select("text", "lang"))
-    found = language.identify(with_row_ids(docs.select("text")), model)
+    long_enough = F.length("text") >= TELLING_LENGTH
+    found = language.identify(with_row_ids(docs.select("text", long_enough.alias("long_enough"))), model)
+    undetermined = found.lang_pred == language.UNDETERMINED
     # a text with letters is ambiguous if there is no language to choose
-    return without_rows(docs, found.where((found.lang_pred == language.UNDETERMINED) & ~found.ambiguous))
+    return without_rows(docs, found.where((undetermined & ~found.ambiguous) | (~undetermined & found.ambiguous & found.long_enough)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,13 +41,16 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; null and empty texts hold none and stay."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return without_rows(docs, decontaminate.find_leaks(with_row_ids(docs.select("doc_id", "text")), benchmark))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Mix the domains as they are without the toxic documents, taking no document twice."""
+    """Mix the domains as they are without the toxic documents, taking no document twice.
+
+    Null and empty texts have no tokens and stay.
+    """
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     labels = labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean").alias("domain"))
     rows, domains = mixing.domain_posteriors(with_row_ids(docs.select("doc_id", "text")), labels)
