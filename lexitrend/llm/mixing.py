@@ -3,13 +3,14 @@
 A document may belong to several domains in part. A classifier learned from
 labelled documents gives each document a probability for each domain, and the
 rates are the nonnegative least-squares solution nearest to taking every
-document once: they start at 1, and each step lowers the rates of documents in
-domains that have too many tokens and raises those of domains with too few.
-
-Steps depend on a document's probabilities only, so a rate is computed from the
-list of steps so far and rarely stored. A step costs one pass over a narrow
-table, of which one sum for each domain comes back. Steps go on until all
-totals match, or no longer come nearer to their targets.
+document once.
+
+Projected-gradient steps find it: each raises a price for the tokens of domains
+that have too many and lowers it for those that have too few. A document's rate
+is 1 less its share of the prices, and never negative. So a step costs one pass
+over a narrow table, of which a few sums for each pair of domains come back;
+these also tell how far to go. Steps go on until all totals match, or none brings
+them nearer to their targets.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,8 @@ MIN_DOCUMENTS = 5
 #: stand in one domain only by accident, and a long text has many of them.
 MIN_EVIDENCE = 15
 SMOOTHING = 0.1
-#: The fit ends when this many steps have brought the worst domain less than this share nearer to its target.
-PATIENCE, PROGRESS = 10, 0.02
-#: Steps after which the rates so far are stored, so that their formula stays short.
-STORE_EVERY = 20
+#: The fit ends when even steps shortened by this factor bring no domain nearer to its target.
+LARGEST_DAMPING = 1_000
 #: Share of all tokens by which a domain may miss its target.
 TOLERANCE = 1e-4
 
@@ -109,6 +109,20 @@ def supply_without(rows: DataFrame, domains: Sequence[str], unwanted: str) -> di
     return supply(rows.where(chance < F.array_max("posterior")), domains)
 
 
+def _rate(prices: np.ndarray, most: float) -> Column:
+    """How often to take a document if a token of each domain has these prices: once if all are 0."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), 1 - sum(F.col("posterior")[i] * float(p) for i, p in enumerate(prices))))
+
+
+def _totals(rows: DataFrame, rate: Column, domains: int, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each domain at these rates, and by how much each falls as the price of each rises."""
+    part = [F.col("tokens") * F.col("posterior")[i] for i in range(domains)]
+    free = F.when((rate > 0) & (rate < most), 1.0).otherwise(0.0)
+    slopes = [F.sum(free * part[i] * F.col("posterior")[j]) for i in range(domains) for j in range(domains)]
+    sums = np.array([x or 0.0 for x in rows.agg(*[F.sum(rate * p) for p in part], *slopes).first()])
+    return sums[:domains], sums[domains:].reshape(domains, domains)
+
+
 def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, float], most: float = math.inf) -> DataFrame:
     """Add ``rate``: how often to take each document for its domains to get ``targets`` tokens.
 
@@ -117,22 +131,23 @@ def fit_rates(rows: DataFrame, domains: Sequence[str], targets: Mapping[str, flo
     tokens can't be met: :func:`domain_totals` tells what each gets. No rate is above
     ``most``. Without domains every rate is 1.
     """
-    have = supply(rows, domains)
-    wanted = [targets.get(d, 0.0) for d in domains]
-    rows, rate, total = rows.withColumn("rate", F.lit(1.0)), F.col("rate"), sum(have.values())
-    misses: list[float] = []
-    while total:
-        excess = [x - w for x, w in zip(_expected(rows, rate, len(domains)), wanted)]
-        misses.append(max(map(abs, excess)) / total)
-        if misses[-1] <= TOLERANCE or len(misses) > PATIENCE and misses[-1] > (1 - PROGRESS) * misses[-1 - PATIENCE]:
+    have = np.array(list(supply(rows, domains).values()))
+    if not have.sum():
+        return rows.withColumn("rate", F.lit(1.0))
+    wanted = np.array([targets.get(d, 0.0) for d in domains])
+    best, prices, damping = None, np.zeros(len(domains)), 1.0
+    while damping < LARGEST_DAMPING:
+        totals, slopes = _totals(rows, _rate(prices, most), len(domains), most)
+        miss = float(np.abs(totals - wanted).max() / have.sum())
+        if best is None or miss < best[0]:
+            best, damping = (miss, prices, totals - wanted, slopes), damping / 4
+        else:
+            damping *= 8
+        if best[0] <= TOLERANCE:
             break
-        # a step of this length for each domain never overshoots, as the probabilities of a document add up to 1
-        steps = [x / have[d] if have[d] else 0.0 for x, d in zip(excess, domains)]
-        moved = rate - sum(F.col("posterior")[i] * s for i, s in enumerate(steps))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(most), moved))
-        if len(misses) % STORE_EVERY == 0:
-            rows, rate = stored(rows.withColumn("rate", rate), "rates"), F.col("rate")
-    return rows.withColumn("rate", rate)
+        # with a damping of 1 a step never overshoots, as the probabilities of a document add up to 1
+        prices = best[1] + np.linalg.solve(best[3] + damping * np.diag(np.where(have > 0, have, 1.0)), best[2])
+    return rows.withColumn("rate", _rate(best[1], most))
 
 
 def domain_totals(rated: DataFrame, domains: Sequence[str], targets: Mapping[str, float]) -> dict[str, tuple[float, float]]:
