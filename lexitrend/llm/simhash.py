@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitrend.llm.common import ROW_ID, in_files, join_common, only_rows, stored, with_row_ids
+from lexitrend.llm.common import ROW_ID, in_files, join_common, stored, with_row_ids, without_rows
 from lexitrend.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -189,4 +189,5 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     docs = in_files(docs)
     rows = stored(fingerprints(with_row_ids(docs.select("doc_id", "text")), shingle_words), "fingerprints")
     first = _grouped(rows).groupBy("component").agg(F.min("first").alias("first"))
-    return only_rows(docs, first.select("first.row_id"))
+    # fewer rows go than stay, and the fewer meet the texts
+    return without_rows(docs, rows.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti"))
