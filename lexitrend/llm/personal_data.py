@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "account")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,plain:boolean>>"
@@ -190,7 +192,7 @@ def redact_text(text: str, automaton: ahocorasick.Automaton) -> str:
     return "".join(out) + text[at:]
 
 
-def spans(text: Column) -> Column:
+def spans(text: ColumnOrName) -> Column:
     """The personal data in a text column, whole texts at any length: ``array<struct<kind, start, end, plain>>``.
 
     Places count code points. A null or empty text has no finds.
@@ -207,7 +209,7 @@ def spans(text: Column) -> Column:
     return find(text)
 
 
-def redacted(text: Column) -> Column:
+def redacted(text: ColumnOrName) -> Column:
     """A text column with its personal data replaced by the kind of each find; null stays null."""
 
     @F.arrow_udf("string")
