@@ -33,9 +33,9 @@ def shared_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
                 "jobs write their tables and streaming state there"
             )
-        root = tempfile.mkdtemp(prefix="lexitrend-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexitrend-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
