@@ -87,8 +87,9 @@ def hotspot_actors(events: DataFrame, k: int = TOP5) -> DataFrame:
         F.coalesce("mentions", F.lit(1)).cast("bigint").alias("weight"),
         F.explode(F.array("actor1_name", "actor2_name")).alias("actor"),
     ).where("actor != ''")
-    mentions = named.groupBy("window_start", "place", "actor").agg(F.sum("weight").alias("mentions"))
-    found = hotspots.join(mentions, ["window_start", "place"])
+    # ten hotspots a week at most
+    at_hotspots = named.join(F.broadcast(hotspots), ["window_start", "place"])
+    found = at_hotspots.groupBy(*hotspots.columns, "actor").agg(F.sum("weight").alias("mentions"))
     ranked = top_k(found, ["window_start", "place"], [F.col("mentions").desc(), F.col("actor").asc()], k)
     return ranked.select(*weekly.WEEK_COLUMNS, "place", "place_total", "rank", "actor", "mentions")
 
