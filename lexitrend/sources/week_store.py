@@ -48,16 +48,17 @@ def version(spark: SparkSession, store: str) -> int:
     return _commits(spark, store).agg(F.max("version")).first()[0] or 0
 
 
-def _parts(spark: SparkSession, store: str) -> dict[str, str]:
-    """The attempt that holds each week now."""
-    commits = _commits(spark, store)
-    last = commits.where(F.col("version") == version(spark, store)).where("week is not null")
-    return {row.week: row.attempt for row in last.collect()}
+def _parts(spark: SparkSession, store: str, last: int) -> dict[str, str]:
+    """The attempt that holds each week as of a version."""
+    if not last:
+        return {}
+    commit = spark.read.schema(COMMIT_SCHEMA).json(f"{store}/commits/version={last}")
+    return {row.week: row.attempt for row in commit.where("week is not null").collect()}
 
 
 def read(spark: SparkSession, store: str, schema: T.StructType, names: list[str] | None = None) -> DataFrame:
     """The rows of the given weeks, or of all; a week that isn't stored has none."""
-    parts = _parts(spark, store)
+    parts = _parts(spark, store, version(spark, store))
     paths = [f"{store}/attempts/{parts[w]}/rows/week={w}" for w in (parts if names is None else names) if w in parts]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
@@ -74,7 +75,8 @@ def replace_weeks(
     spark: SparkSession, store: str, names: list[str], rows: DataFrame, files: DataFrame | None = None
 ) -> None:
     """Commit ``rows``, which have ``window_start``, as all rows of the weeks in ``names``; others stay as they are."""
-    last, parts = version(spark, store), _parts(spark, store)
+    last = version(spark, store)
+    parts = _parts(spark, store, last)
     attempt = uuid.uuid4().hex[:12]
     folder = f"{store}/attempts/{attempt}"
     # a file or few for each week, more where a week has many rows
