@@ -29,9 +29,11 @@ def test_long_texts_in_no_known_language_go(spark):
     english = [f"the sea was calm and the wind{i} was still over there" for i in range(20)]
     german = [f"das Meer war still und der Wind{i} war ruhig und kalt" for i in range(20)]
     rows = [(i, t, lang) for i, (t, lang) in enumerate([(t, "en") for t in english] + [(t, "de") for t in german])]
-    rows += [(40, "数据处理引擎" * 10, None), (41, "数据", None), (42, None, "en")]
+    french = [f"la mer était calme et le vent{i} soufflait encore là-bas" for i in range(20)]
+    rows += [(50 + i, t, "fr") for i, t in enumerate(french)]
+    rows += [(40, "数据处理引擎" * 10, None), (41, "数据", None), (42, None, "en"), (43, f"{english[0]}. {german[0]}", "en")]
     docs = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "languages")
-    assert ids(corpus_pipeline.known_language(spark, docs, "")) == [*range(40), 41]
+    assert ids(corpus_pipeline.known_language(spark, docs, "")) == [*range(40), 41, 43, *range(50, 70)]
 
 
 def test_only_documents_with_benchmark_items_go(spark, scratch):
