@@ -17,22 +17,25 @@ from lexitrend.llm.queries import SHARDS
 
 #: Shorter texts, such as a title, may fit several languages.
 TELLING_LENGTH = 40
+#: Languages fit alike if the best one's share of the likelihood is less than this many times an equal share.
+ALIKE = 1.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told.
 
     Those are null texts, texts without a letter, and texts of at least
-    ``TELLING_LENGTH`` characters that fit no learned language better than
-    another. Without any label no language is learned, and every text with a
-    letter stays.
+    ``TELLING_LENGTH`` characters that fit all learned languages about alike. A
+    text in two of them stays. Without any label no language is learned, and
+    every text with a letter stays.
     """
     model = language.train(docs.select("text", "lang"))
     long_enough = F.length("text") >= TELLING_LENGTH
     found = language.identify(with_row_ids(docs.select("text", long_enough.alias("long_enough"))), model)
     undetermined = found.lang_pred == language.UNDETERMINED
+    fits_none = found.ambiguous & found.long_enough & (found.score * len(model.languages) < ALIKE)
     # a text with letters is ambiguous if there is no language to choose
-    return without_rows(docs, found.where((undetermined & ~found.ambiguous) | (~undetermined & found.ambiguous & found.long_enough)))
+    return without_rows(docs, found.where((undetermined & ~found.ambiguous) | (~undetermined & fits_none)))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
