@@ -46,8 +46,8 @@ def _words(text: Column) -> Column:
 
 def _telling_words(words: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """``(domain, word)`` -> ``(word, weights)``: how much likelier than overall the word is in each domain, as a log."""
-    counts = words.groupBy("word").pivot("domain", list(sizes)).count().na.fill(0)
-    own = [F.col(f"`{d}`") for d in sizes]
+    counts = words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes)])
+    own = [F.col(f"n{i}") for i in range(len(sizes))]
     overall = (sum(own) + SMOOTHING) / (sum(sizes.values()) + 2 * SMOOTHING)
     ratios = [F.log((c + SMOOTHING) / (n + 2 * SMOOTHING) / overall) for c, n in zip(own, sizes.values())]
     told = sum(c * r for c, r in zip(own, ratios))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrend.llm.common import stored
+from lexitrend.llm.common import stored, unused_name
 
 #: Rows that are numbered in one group, on average.
 ROWS_PER_GROUP = 50_000
@@ -71,5 +71,9 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], next_weight: float
 
 
 def write_shards(docs: DataFrame, weights: Sequence[float], path: str) -> None:
-    """Write ``docs``, all columns kept, with one folder ``shard=N`` for each shard that gets rows."""
-    docs.withColumn("shard", shard_of(F.col("doc_id"), weights)).write.partitionBy("shard").parquet(path)
+    """Write ``docs``, all columns kept, with one folder ``shard=N`` for each shard that gets rows.
+
+    The name has underscores added if ``docs`` has such a column.
+    """
+    name = unused_name(docs, "shard")
+    docs.withColumn(name, shard_of(F.col("doc_id"), weights)).write.partitionBy(name).parquet(path)

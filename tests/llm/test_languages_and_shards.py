@@ -33,3 +33,11 @@ def test_rows_are_dealt_out_by_weight(spark):
     counts = Counter(r.shard for r in sharding.assign_shards(docs, [1.0, 3.0, 4.0]).select("shard").collect())
     assert sum(counts.values()) == 8000
     assert all(abs(counts[shard] - share) < 250 for shard, share in enumerate((1000, 3000, 4000)))
+
+
+def test_written_shards_keep_a_column_of_that_name(spark, scratch):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("old").alias("shard"))
+    sharding.write_shards(docs, [1.0, 1.0], f"{scratch}/shards")
+    found = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(found.columns) == ["doc_id", "shard", "shard_"]
+    assert found.where("shard = 'old'").count() == 50 and found.select("shard_").distinct().count() == 2

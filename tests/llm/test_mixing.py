@@ -44,3 +44,10 @@ def test_without_labels_every_document_is_taken_once(spark, rated):
     assert domains == []
     taken = mixing.take(docs, mixing.fit_rates(rows, domains, mixing.supply_without(rows, domains, "toxic")))
     assert taken.count() == docs.count()
+
+
+def test_domains_may_have_any_name(spark, rated):
+    docs = rated[0]
+    names = spark.createDataFrame([(i, "word" if i % 10 == 0 else "a `b`.c") for i in range(300)], "doc_id long, domain string")
+    rows, domains = mixing.domain_posteriors(with_row_ids(docs), names)
+    assert domains == ["a `b`.c", "word"] and rows.count() == docs.count()
