@@ -1,4 +1,4 @@
-"""Physical plans: no Python in any job, limited top-k, pruned scans."""
+"""Physical plans: no Python functions of single columns, limited top-k, pruned scans."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def test_plan_shape(spark, tiny, name):
         assert "WindowGroupLimit" in plan
 
 
+def test_same_line_pairs_are_summed_before_any_shuffle(spark, tiny):
+    """Only the lines' words move between tasks, not the pairs made of them."""
+    plan = _plan(text_queries.cooccurrence_counts(spark, tiny))
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
+
+
 def test_document_scan_skips_unused_columns(spark, tiny):
     plan = _plan(text_queries.document_top_next_words(spark, tiny))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
