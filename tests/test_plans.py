@@ -33,9 +33,10 @@ def test_plan_shape(spark, tiny, name):
         assert "WindowGroupLimit" in plan
 
 
-def test_same_line_pairs_are_summed_before_any_shuffle(spark, tiny):
+@pytest.mark.parametrize("name", ["cooccurrence_counts", "cooccurrence_counts_alpha"])
+def test_same_line_pairs_are_summed_before_any_shuffle(spark, tiny, name):
     """Only the lines' words move between tasks, not the pairs made of them."""
-    plan = _plan(text_queries.cooccurrence_counts(spark, tiny))
+    plan = _plan(getattr(text_queries, name)(spark, tiny))
     assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
 
 
