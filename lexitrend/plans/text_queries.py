@@ -126,7 +126,7 @@ def book_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _top_cooccurring(lines: DataFrame, k: int, mode: str = "punct") -> DataFrame:
-    return neighbors.top_neighbors(pairs.cooccurrence_counts(_tokens(lines, mode)), k, "neighbor")
+    return neighbors.top_neighbors(pairs.cooccurrence_counts(_tokens(lines, mode), best=k), k, "neighbor")
 
 
 def _top_following(lines: DataFrame, k: int, distance: int, mode: str = "punct") -> DataFrame:

@@ -40,6 +40,12 @@ def test_same_line_pairs_are_summed_before_any_shuffle(spark, tiny, name):
     assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
 
 
+@pytest.mark.parametrize("name", ["top_cooccurring_words_k10"])
+def test_same_line_neighbours_are_ranked_without_shuffling_pairs(spark, tiny, name):
+    plan = _plan(getattr(text_queries, name)(spark, tiny))
+    assert plan.count("Exchange ") == 2 and "Aggregate" not in plan
+
+
 def test_document_scan_skips_unused_columns(spark, tiny):
     plan = _plan(text_queries.document_top_next_words(spark, tiny))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
