@@ -40,7 +40,7 @@ def test_same_line_pairs_are_summed_before_any_shuffle(spark, tiny, name):
     assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_cooccurring_words_k10"])
+@pytest.mark.parametrize("name", ["top_cooccurring_words_k10", "document_top_cooccurring_words"])
 def test_same_line_neighbours_are_ranked_without_shuffling_pairs(spark, tiny, name):
     plan = _plan(getattr(text_queries, name)(spark, tiny))
     assert plan.count("Exchange ") == 2 and "Aggregate" not in plan
