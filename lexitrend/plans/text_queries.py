@@ -194,7 +194,7 @@ def word_report(spark: SparkSession, text_dir: str, output: str | None = None) -
     lines = sinks.write_table(numbered, session.run_dir(spark, "book-tokens"))
     near = pairs.skipgram_distances(lines, WITHIN_DISTANCE)
     counts = {
-        "same_line": (pairs.cooccurrence_counts(lines), TOP_COOCCURRING_K),
+        "same_line": (pairs.cooccurrence_counts(lines, best=TOP_COOCCURRING_K), TOP_COOCCURRING_K),
         "next": (near.where("adjacent > 0").select("word", "neighbor", F.col("adjacent").alias("n")), TOP_NEXT_K),
         "near": (near.select("word", "neighbor", "n"), TOP_WITHIN_DISTANCE_K),
     }
