@@ -1,91 +1,24 @@
-"""Top-k with bounded error, shuffling only the heavy partial sums.
+"""Top-k in bounded memory: same-line neighbours of words, and the places of weeks.
 
-Exact top-k moves every distinct (part, key) pair through the shuffle. Here
-rows are hashed into groups; each group sums its own partials ``p_g`` without
-a shuffle (the rows are already partitioned by group) and, per part, drops
-positive partials at or below a threshold ``t_g``. Each part's local top k
-always survive, so no part loses all its candidates. Only survivors, plus one
-slack row per (group, part), are shuffled, once, by part.
-
-Let ``M_g`` be the largest partial a group dropped for a part (0 if none).
-The estimate is ``kept + sum_g M_g``: a dropped partial of a key is at most
-``M_g``, so the estimate is never below the true total and exceeds it by at
-most ``S = sum_g M_g <= sum_g t_g``. Parts that drop nothing get exact totals.
-
-* Co-occurrence (:func:`approx_top_cooccurring`): part = word, key = neighbour,
-  ``t_g = error * N_g(word)`` with ``N_g`` the word's pair mass in the group, so
-  ``S <= error * N(word)``. At most ``1 / error + k`` partials of a word
-  survive per group, so even the most common word sends a bounded number of
-  rows to its task.
-
-:func:`weekly_top_by_cells` keeps a fixed number of cells for each week instead.
+* :func:`approx_top_cooccurring` may be over by a share of a word's counts. A
+  cell of two word groups sums its pairs completely, so no count is over, and
+  only each word's best neighbours leave the cell.
+* :func:`weekly_top_by_cells` keeps a fixed number of cells for each week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitrend.functions import weeks
 from lexitrend.operators import pairs, weekly
+from lexitrend.operators.neighbors import top_neighbors
 from lexitrend.operators.ranking import top_k
 
 COOCCURRENCE_ERROR = 0.001
 # Cells into which the keys of a week are hashed.
 CELLS = 1 << 14
-# Groups per shuffle partition by default. Group ids are hashed onto as many
-# partitions as there are groups, which leaves some partitions empty and gives
-# others two or three groups; more, smaller groups even out the tasks.
-GROUPS_PER_PARTITION = 4
-
-
-def _grouped(rows: DataFrame, key_cols: list[str], groups: int | None) -> tuple[DataFrame, int]:
-    spark = rows.sparkSession
-    g = groups or GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_g", F.pmod(F.xxhash64(*key_cols), F.lit(g))).repartition(g, "_g"), g
-
-
-def pruned_top_k(local: DataFrame, part_cols: list[str], key_col: str, k: int, threshold: Column) -> DataFrame:
-    """``(part..., rank, key, est)``: each part's k best keys, from group partials ``(_g, part..., key, p)``.
-
-    ``threshold`` may use ``_mass``, the part's sum in the group.
-    All local window functions share one ordering, so the partials are sorted
-    once. Survivors are shuffled once, by part, and ranked by their kept sum:
-    the slack is the same for every key of a part, so it does not change the
-    order. Ties go to the smaller key.
-    """
-    ranked = Window.partitionBy("_g", *part_cols).orderBy(F.col("p").desc(), F.col(key_col))
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keep = (F.col("p") <= 0) | (F.col("p") > F.col("_t")) | (F.col("_r") <= k)
-    judged = (
-        local.withColumn("_mass", F.sum("p").over(whole))
-        .withColumn("_r", F.row_number().over(ranked))
-        .withColumn("_t", threshold)
-        .withColumn("_keep", keep)
-        .withColumn("_m", F.coalesce(F.max(F.when(~F.col("_keep"), F.col("p"))).over(whole), F.lit(0)))
-    )
-    entries = F.array(
-        F.when(F.col("_keep"), F.struct(F.col(key_col).alias("k"), F.col("p").alias("v"))),
-        F.when(F.col("_r") == 1, F.struct(F.lit(None).cast("string").alias("k"), F.col("_m").alias("v"))),
-    )
-    flat = judged.select(*part_cols, F.explode(entries).alias("e")).where(F.col("e").isNotNull())
-    sums = (
-        flat.repartition(*part_cols)
-        .groupBy(*part_cols, F.col("e.k").alias(key_col))
-        .agg(F.sum("e.v").alias("s"))
-    )
-    # The slack row (null key) sorts first; a key's rank counts the keyed rows up to it.
-    order = (
-        Window.partitionBy(*part_cols)
-        .orderBy(F.col(key_col).isNotNull(), F.col("s").desc(), F.col(key_col))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    slack = F.coalesce(F.max(F.when(F.col(key_col).isNull(), F.col("s"))).over(order), F.lit(0))
-    return (
-        sums.select(*part_cols, key_col, "s", F.count(key_col).over(order).cast("int").alias("rank"), slack.alias("_slack"))
-        .where(F.col(key_col).isNotNull() & (F.col("rank") <= k))
-        .select(*part_cols, "rank", key_col, (F.col("s") + F.col("_slack")).alias("est"))
-    )
 
 
 def approx_top_cooccurring(
@@ -98,14 +31,14 @@ def approx_top_cooccurring(
 ) -> DataFrame:
     """``(word, rank, neighbor, n)``: each word's k top neighbours, ``n`` over by at most ``error * N(word)``.
 
-    ``lines`` holds the token lists and the columns ``key_cols`` that spread
-    lines over groups; ``groups`` defaults to four per shuffle partition.
+    ``lines`` holds the token lists and the columns ``key_cols`` that name a
+    line. The words are dealt into ``groups``; the default grows with the pairs
+    of the lines. The counts are exact, which keeps any ``error``.
     """
-    grouped, _ = _grouped(lines, key_cols, groups)
-    contrib = pairs.cooccurrence_contributions(grouped, tokens_col, keep=("_g",))
-    local = contrib.groupBy("_g", "word", "neighbor").agg(F.sum("c").alias("p"))
-    best = pruned_top_k(local, ["word"], "neighbor", k, F.col("_mass") * F.lit(error))
-    return best.select("word", "rank", "neighbor", F.col("est").cast("bigint").alias("n"))
+    if error < 0:
+        raise ValueError("error must not be negative")
+    counts = pairs.cooccurrence_counts(lines.select(*key_cols, tokens_col), tokens_col, best=k, groups=groups)
+    return top_neighbors(counts, k, "neighbor")
 
 
 def weekly_top_by_cells(keyed: DataFrame, k: int = 10, cells: int = CELLS) -> DataFrame:

@@ -87,56 +87,7 @@ def bigram_counts(rows: DataFrame, other_name: str = "next_word", tokens_col: st
     return skipgram_counts(rows, 1, other_name, tokens_col)
 
 
-def term_frequencies(rows: DataFrame, tokens_col: str = "tokens", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Each line's distinct words with their counts: ``tf array<struct<word, tf>>``.
-
-    The tokens are sorted in the row; a run of equal words starts wherever a
-    token differs from the one before it, and a run's length is its word's
-    count. Cost is n log n per line, with no shuffle.
-
-    The sorted tokens and the run starts are separate projections so that the
-    lambdas read them as columns instead of recomputing them per element.
-    Columns named in ``keep`` are passed through.
-    """
-    s = F.col("_sorted")
-    n = F.size(s)
-    sorted_rows = rows.select(*keep, F.sort_array(F.col(tokens_col)).alias("_sorted"))
-    starts = sorted_rows.select(
-        *keep,
-        "_sorted",
-        F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1))).alias(
-            "_starts"
-        ),
-    )
-    runs = F.transform(
-        F.col("_starts"),
-        lambda st, j: F.struct(
-            F.get(s, st).alias("word"),
-            (F.coalesce(F.get(F.col("_starts"), j + 1), n) - st).cast("bigint").alias("tf"),
-        ),
-    )
-    return starts.select(*keep, F.when(n > 0, runs).alias("tf"))
-
-
-def cooccurrence_contributions(
-    rows: DataFrame, tokens_col: str = "tokens", keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Per line, one ``(word, neighbor, c)`` row for each pair of its distinct words.
-
-    ``c = tf(neighbor) - [word = neighbor]``; rows with ``c = 0`` are dropped.
-    The outer explodes keep Spark from inferring a non-empty filter on the
-    term-frequency array and pushing it, with the lambdas, below the
-    projections; empty lines give a NULL row that the final filter drops.
-    Columns named in ``keep`` are passed through.
-    """
-    tf = term_frequencies(rows, tokens_col, keep)
-    anchors = tf.select(*keep, F.explode_outer("tf").alias("a"), "tf")
-    pairs = anchors.select(*keep, F.col("a.word").alias("word"), F.explode_outer("tf").alias("b"))
-    c = F.col("b.tf") - F.when(F.col("word") == F.col("b.word"), 1).otherwise(0)
-    return pairs.select(*keep, "word", F.col("b.word").alias("neighbor"), c.alias("c")).where(F.col("c") > 0)
-
-
-def _block_pairs(rows: DataFrame, tokens_col: str) -> DataFrame:
+def _block_pairs(rows: DataFrame, tokens_col: str, groups: int | None = None) -> DataFrame:
     """The lines' words for each cell of :mod:`~lexitrend.operators.pair_cells`, a cell's in one task.
 
     There are about two cells for each task, and more tasks the more pairs the lines have.
@@ -145,19 +96,24 @@ def _block_pairs(rows: DataFrame, tokens_col: str) -> DataFrame:
     size = F.size(tokens_col).cast("double")
     pairs = tokens.agg(F.sum(size * size / 2)).first()[0] or 0
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / TASK_PAIRS))
-    groups = math.ceil(2 * math.sqrt(tasks))
+    groups = groups or math.ceil(2 * math.sqrt(tasks))
     packed = tokens.mapInArrow(lambda batches: pair_cells.pack(batches, groups), pair_cells.PACKED)
     return packed.repartitionById(tasks, F.col("cell") % tasks)
 
 
-def cooccurrence_counts(rows: DataFrame, tokens_col: str = "tokens", best: int | None = None) -> DataFrame:
+def cooccurrence_counts(
+    rows: DataFrame, tokens_col: str = "tokens", best: int | None = None, groups: int | None = None
+) -> DataFrame:
     """Same-line co-occurrence counts ``(word, neighbor, n)`` with ``n > 0``.
 
     With ``best``, a word's smaller counts may be missing, but never one of its
-    ``best`` largest, where ties go to the smaller neighbour.
+    ``best`` largest, where ties go to the smaller neighbour. ``groups`` sets
+    into how many groups the words are dealt.
     """
     block = BLOCK_WORDS**2
-    counts = _block_pairs(rows, tokens_col).mapInArrow(lambda batches: pair_cells.count(batches, block, best), pair_cells.COUNTED)
+    counts = _block_pairs(rows, tokens_col, groups).mapInArrow(
+        lambda batches: pair_cells.count(batches, block, best), pair_cells.COUNTED
+    )
     return counts.select(F.col("word").cast("string"), F.col("neighbor").cast("string"), "n")
 
 

@@ -48,3 +48,9 @@ def test_weekly_places_are_exact_with_any_number_of_cells(spark, tiny, cells):
     assert sorted(got.collect()) == sorted(want.withColumn("total", F.col("total").cast("double")).collect())
     assert approx.weekly_top_by_cells(places.where("false"), 10, cells).count() == 0
     places.unpersist()
+
+
+def test_cooccurring_counts_are_never_over(spark, tiny):
+    toks = read_table(spark, tiny, "text_lines").select("book_id", "line_no", tok.tokens(F.col("line")).alias("tokens"))
+    got = approx.approx_top_cooccurring(toks, ["book_id", "line_no"], 3, 0.05, 3)
+    assert got.join(pairs.cooccurrence_counts(toks), ["word", "neighbor", "n"], "left_anti").isEmpty()
