@@ -58,3 +58,11 @@ def test_best_neighbours_are_never_left_out(lines):
     for word, neighbors in of.items():
         assert all(found[word, b] == -n for n, b in sorted(neighbors)[:2])
     assert len(found) <= 3 * 2 * len(of)
+
+
+def test_packed_words_take_little_room():
+    """Each word goes out once for each group, so it may take only a fraction of its own length."""
+    pick = random.Random(3)
+    lines = [[f"word{min(int(pick.paretovariate(0.7)), 5000)}" for _ in range(10)] for _ in range(20_000)]
+    packed = sum(b.nbytes for b in pair_cells.pack(iter(_batches(lines, 1000)), 20))
+    assert packed < 6 * sum(len(w) + 1 for line in lines for w in line)
