@@ -37,6 +37,14 @@ def test_a_repeated_passage_without_sentences_goes_wherever_it_stands(spark, pas
         assert sum(not w.startswith("term") for w in left) == n + 9
 
 
+def test_a_repeated_passage_of_two_long_sentences_goes(spark, passage):
+    passage = " ".join(passage[:30]) + ". " + " ".join(passage[30:]) + "."
+    first, later = cleaned(spark, [f"An own start. {passage} An own end.", f"Another text. {passage} It ends here."])
+    assert first == f"An own start. {passage} An own end."
+    assert sum(w.startswith("term") for w in later.split()) < 2 * sentence_spans.WINDOW
+    assert later.startswith("Another text. ") and later.endswith("It ends here.")
+
+
 def test_sentences_are_cut_whole_or_not_at_all(spark, passage):
     sentences = [" ".join(passage[i : i + 12]).capitalize() + "." for i in range(0, 60, 12)]
     texts = [
