@@ -39,16 +39,22 @@ PUNCT_PATTERN = "[" + "".join("\\" + c for c in ASCII_PUNCTUATION) + "]"
 WHITESPACE_CLASS = _class_of_code_points(WHITESPACE_CODE_POINTS)
 SPLIT_PATTERN = f"[{WHITESPACE_CLASS}]+"
 NOT_ALPHA_PATTERN = f"[^a-z{WHITESPACE_CLASS}]"
+WHITESPACE = "".join(map(chr, WHITESPACE_CODE_POINTS))
 
 MODES = ("punct", "alpha")
 
 
 def normalize(line: Column, mode: str = "punct") -> Column:
-    """The line as the tokenizer sees it, before splitting."""
+    """The line as the tokenizer sees it, before splitting, with a space for each white space character.
+
+    Single characters are replaced and split at without regular expressions,
+    which would test each character against the whole class.
+    """
+    spaces = " " * len(WHITESPACE)
     if mode == "punct":
-        return F.lower(F.regexp_replace(line, PUNCT_PATTERN, ""))
+        return F.lower(F.translate(line, WHITESPACE + ASCII_PUNCTUATION, spaces))
     if mode == "alpha":
-        return F.regexp_replace(F.lower(line), NOT_ALPHA_PATTERN, "")
+        return F.regexp_replace(F.translate(F.lower(line), WHITESPACE, spaces), "[^a-z ]+", "")
     raise ValueError(f"unknown token mode {mode!r}; use one of {MODES}")
 
 
@@ -57,5 +63,5 @@ def tokens(line: Column, mode: str = "punct") -> Column:
 
     A NULL line gives an empty list, like an empty line.
     """
-    parts = F.split(normalize(F.coalesce(line, F.lit("")), mode), SPLIT_PATTERN, -1)
+    parts = F.split(normalize(F.coalesce(line, F.lit("")), mode), " ", -1)
     return F.array_remove(parts, "")
