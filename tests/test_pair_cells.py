@@ -66,3 +66,21 @@ def test_packed_words_take_little_room():
     lines = [[f"word{min(int(pick.paretovariate(0.7)), 5000)}" for _ in range(10)] for _ in range(20_000)]
     packed = sum(b.nbytes for b in pair_cells.pack(iter(_batches(lines, 1000)), 20))
     assert packed < 6 * sum(len(w) + 1 for line in lines for w in line)
+
+
+@pytest.mark.parametrize("best", [1, 3, 10])
+def test_cells_pass_on_few_more_than_the_best_neighbours(monkeypatch, lines, best):
+    """A word's best neighbours lie in any cell; without a bound each cell would pass on its own best."""
+    pick = random.Random(9)
+    words = [*(f"{i:x}common" for i in range(12)), *(f"rare{i}" for i in range(3000))]
+    weights = [400] * 12 + [1] * 3000
+    lines = [*lines, *(pick.choices(words, weights, k=30) for _ in range(1500))]
+    monkeypatch.setattr(pair_cells, "PACKED_LINES", 700)
+    unbound, of = _counted(_batches(lines), 15, best=best), defaultdict(list)
+    rows = [r for b in pair_cells.count(pair_cells.pack(iter(_batches(lines)), 15, best), 1 << 20, best) for r in b.to_pylist()]
+    found = {(r["word"].decode(), r["neighbor"].decode()): r["n"] for r in rows}
+    for (a, b), n in _plain(lines).items():
+        of[a].append((-n, b))
+    wanted = {(a, b): -n for a, neighbors in of.items() for n, b in sorted(neighbors)[:best]}
+    assert wanted.items() <= found.items()
+    assert len(found) < len(unbound) / 2
