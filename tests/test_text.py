@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lexitrend.functions import tokens as tok
 from lexitrend.operators import neighbors, pairs
-from lexitrend.sources import corpus
+from lexitrend.sources import corpus, sinks
 
 SENTENCE = "Theseus seemed to me to resemble Romulus in many particulars."
 
@@ -177,3 +177,16 @@ def test_word_report_reads_plain_text_books(spark, scratch):
     assert got["same_line"]["b"] == [("a", 2), ("c", 2)]
     text = [r.value for r in spark.read.text(f"{scratch}/report/next").collect()]
     assert text == ['a\t[{"neighbor":"a","n":2},{"neighbor":"b","n":1},{"neighbor":"c","n":1}]', 'b\t[{"neighbor":"a","n":1},{"neighbor":"c","n":1}]']
+
+
+def test_partial_lists_join_to_the_same_neighbour_lists(spark, tiny, scratch):
+    lines = spark.read.parquet(f"{tiny}/text_lines.parquet").select(tok.tokens(F.col("line")).alias("tokens"))
+    parts = pairs.cooccurrence_lists(lines).cache()
+    counts = pairs.cooccurrence_counts(lines)
+    joined = neighbors.joined_lists(parts)
+    assert sorted(joined.collect()) == sorted(neighbors.neighbor_lists(counts).collect())
+    assert parts.count() < counts.count() / 3
+    sinks.write_neighbor_lists(joined, f"{scratch}/plain", "text")
+    sinks.write_neighbor_lists(joined, f"{scratch}/small", "text", "gzip")
+    plain, small = ([r.value for r in spark.read.text(f"{scratch}/{x}").collect()] for x in ("plain", "small"))
+    assert sorted(plain) == sorted(small) and len(plain) == joined.count()
