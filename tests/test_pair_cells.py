@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from lexitrend.operators import pair_cells
+from lexitrend.operators import pair_cells, pairs
 
 
 def _counted(batches, groups, block=1 << 20, best=None):
@@ -84,3 +84,9 @@ def test_cells_pass_on_few_more_than_the_best_neighbours(monkeypatch, lines, bes
     wanted = {(a, b): -n for a, neighbors in of.items() for n, b in sorted(neighbors)[:best]}
     assert wanted.items() <= found.items()
     assert len(found) < len(unbound) / 2
+
+
+@pytest.mark.parametrize("tasks", [1, 2, 3, 8, 100, 200])
+def test_words_are_dealt_into_no_more_groups_than_the_tasks_need(tasks):
+    groups = pairs.fewest_groups(tasks)
+    assert groups * (groups + 1) // 2 >= tasks > (groups - 1) * groups // 2
