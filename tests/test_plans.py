@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lexitrend.plans import event_queries, text_queries
+from lexitrend.sources import corpus
 
 LAZY_TEXT = [
     "tokenize_lines", "cooccurrence_counts", "bigram_counts", "skipgram_counts", "top_cooccurring_words_k10",
@@ -61,3 +62,13 @@ def test_bounded_error_top_k_sorts_and_shuffles_twice(spark, tiny):
     plan = _plan(text_queries.approx_top_cooccurring_words(spark, tiny))
     assert len(re.findall(r"^\W*Sort \[", plan, re.M)) == 2
     assert plan.count("Exchange ") == 2
+
+
+def test_longer_texts_are_paired_in_more_tasks(spark, tiny, monkeypatch):
+    """Else the memory of one task would grow with the texts."""
+    want = sorted(text_queries.document_top_words_within_distance(spark, tiny).collect())
+    monkeypatch.setattr(corpus, "TASK_BYTES", 20_000)
+    found = text_queries.document_top_words_within_distance(spark, tiny)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\((?:word|doc_id)#.*?, (\d+)\), REPARTITION_BY_NUM", _plan(found))]
+    assert len(tasks) == 2 and min(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(found.collect()) == want
