@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -69,21 +70,64 @@ def test_most_nearest_vectors_are_found(spark, monkeypatch, shard_points, block_
     assert len(found) == 100 and len(real & {(r.query_id, r.vec_id) for r in found}) >= 90
 
 
-def test_a_byte_is_scored_after_its_longest_kept_context():
-    texts = [b"the cat sat on the mat", b"the hat", None, b"a" * 1000, b"\xc3\xa9t\xc3\xa9 the cat"]
-    seen = Counter(int(k) for keys in context_tree.keys_of(texts) for k in keys)
-    levels = []
-    for depth in range(context_tree.DEPTH + 1):
-        followers = defaultdict(lambda: np.zeros(256))
-        for key, n in seen.items():
-            followers[(key >> 8) & ((1 << 8 * depth) - 1)][key & 255] += n
-        kept = sorted(c for c, f in followers.items() if f.sum() >= 2)
-        levels.append((np.array(kept), np.array([followers[c] for c in kept])))
-    model = context_tree.weighted_tree(levels)
-    state = {(d, int(c)): i for i, (d, c) in enumerate((d, c) for d, (known, _) in enumerate(levels) for c in known)}
-    for text, score in zip([*texts, b"that is new"], model.scores([*texts, b"that is new"])):
-        want = 0.0
-        for key in map(int, np.concatenate(list(context_tree.keys_of([text])))):
-            longest = max(d for d in range(len(levels)) if (d, (key >> 8) & ((1 << 8 * d) - 1)) in state)
-            want += model.chances[256 * state[longest, (key >> 8) & ((1 << 8 * longest) - 1)] + (key & 255)]
-        assert score == pytest.approx(want, rel=1e-4)
+def tree_score(corpus, text):
+    """The log10 probability of ``text`` by context-tree weighting, from its definition."""
+    depth = context_tree.DEPTH
+    bytes_of = lambda t: context_tree.START + b"".join(w + b" " for w in (t or b"").lower().split()) + b"\n"
+    seen = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    steps = lambda body: [
+        (body[i - depth : i], f"{body[i]:08b}"[:bit], int(f"{body[i]:08b}"[bit])) for i in range(depth, len(body)) for bit in range(8)
+    ]
+    for context, before, bit in (s for t in corpus for s in steps(bytes_of(t))):
+        for d in range(depth + 1):
+            seen[context[depth - d :], before][bit] += 1
+            if d < depth:
+                longer[context[depth - d :], before].add(context[depth - d - 1 :])
+
+    def own(context, before):
+        a, b = seen.get((context, before), (0, 0))
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @cache
+    def weighted(context, before):
+        if len(context) == depth:
+            return own(context, before)
+        split = sum(weighted(c, before) for c in sorted(longer.get((context, before), ())))
+        return float(np.logaddexp(own(context, before), split)) - math.log(2)
+
+    def chance(context, before, d=0):
+        here = context[depth - d :]
+        a, b = seen.get((here, before), (0, 0))
+        if d == depth:
+            return (b + 0.5) / (a + b + 1)
+        weight = math.exp(own(here, before) - math.log(2) - weighted(here, before))
+        return weight * (b + 0.5) / (a + b + 1) + (1 - weight) * chance(context, before, d + 1)
+
+    ones = [(chance(context, before), bit) for context, before, bit in steps(bytes_of(text))]
+    return sum(math.log10(one if bit else 1 - one) for one, bit in ones)
+
+
+def test_a_byte_is_scored_after_its_longest_kept_context(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "PACKED_TEXTS", 2)
+    monkeypatch.setattr(context_tree, "ASKING", 100)
+    texts = [b"the cat sat on the mat", b"the hat", None, b"a" * 1000, b"\xc3\xa9t\xc3\xa9 the cat", b"that is new"]
+    rows = [(i, t and t.decode()) for i, t in enumerate(texts)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "texts")
+    found = {r.doc_id: r.score for r in context_tree.score_texts(with_row_ids(docs), F.col("doc_id") != 5).collect()}
+    assert found == {i: pytest.approx(tree_score(texts[:5], t), rel=1e-4) for i, t in enumerate(texts)}
+
+
+def test_rare_contexts_have_their_own_estimates(spark):
+    # made-up text: one long repeat, and a rare sequence that only its own contexts can predict
+    rows = [(i, "ab " * 20_000) for i in range(4)] + [(4, "qzxjvk"), (5, "qzxjvk"), (6, "qzxjvk"), (7, "qkvjxz")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "texts")
+    found = {r.doc_id: r.score for r in context_tree.score_texts(with_row_ids(docs), F.col("doc_id") < 6).collect()}
+    assert found[6] == found[5] > found[7] + 5
+
+
+def test_no_text_to_learn_from(spark):
+    docs = stored(spark.createDataFrame([(1, "ab"), (2, None)], "doc_id long, text string").coalesce(1), "texts")
+    scored = lambda rows: context_tree.score_texts(with_row_ids(rows), F.lit(False)).collect()
+    assert {r.doc_id: round(r.score / math.log10(256), 4) for r in scored(docs)} == {1: -4, 2: -1}
+    assert scored(docs.where("doc_id > 2")) == []
